@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.keys import composite_key as composite_key_expr
 from lakeshore.functions.keys import date_key as date_key_expr
 from lakeshore.functions.keys import surrogate_key as surrogate_key_expr
-from lakeshore.jobs.silver import order_feed, silver_orders
+from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, order_feed, silver_orders
 from lakeshore.operators import model
 from lakeshore.plans.lakehouse import gold_profile, run_lakehouse, write_gold
 from lakeshore.session import workspace
@@ -210,3 +210,171 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over silver rows.  DuckDB's sha256 gives the
+# same lower-case hex as Spark's sha2(x, 256); its dayofweek counts Sunday as 0.
+# ---------------------------------------------------------------------------
+
+_SILVER = f"silver AS ({CLEAN_ORDERS_SILVER_SQL})"
+
+_STAR = {
+    "fact_order": """
+        SELECT order_id,
+            sha256(CAST(order_date AS DATE)::VARCHAR) AS order_date_sk,
+            sha256(CAST(shipping_date AS DATE)::VARCHAR) AS shipping_date_sk,
+            sha256(customer_id::VARCHAR) AS customer_sk,
+            sha256(product_id::VARCHAR) AS product_sk,
+            sha256(payment_method) AS payment_method_sk,
+            sha256(status) AS order_status_sk,
+            quantity, unit_price, quantity * unit_price AS total_amount
+        FROM silver""",
+    "dim_date": """
+        SELECT d AS full_date, day(d)::INTEGER AS day, month(d)::INTEGER AS month,
+            strftime(d, '%B') AS month_name, quarter(d)::INTEGER AS quarter, year(d)::INTEGER AS year,
+            strftime(d, '%A') AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend,
+            sha256(d::VARCHAR) AS date_sk
+        FROM (SELECT DISTINCT d FROM (
+            SELECT CAST(order_date AS DATE) AS d FROM silver
+            UNION ALL SELECT CAST(shipping_date AS DATE) FROM silver) WHERE d IS NOT NULL)""",
+    "dim_order_status": """
+        SELECT status, sha256(status) AS order_status_sk
+        FROM (SELECT DISTINCT status FROM silver WHERE status IS NOT NULL)""",
+    "dim_payment_method": """
+        SELECT payment_method, sha256(payment_method) AS payment_method_sk
+        FROM (SELECT DISTINCT payment_method FROM silver WHERE payment_method IS NOT NULL)""",
+    "dim_product": """
+        SELECT product_id, product_name, category, supplier, sha256(product_id::VARCHAR) AS product_sk
+        FROM (SELECT DISTINCT product_id, product_name, category, supplier FROM silver
+              WHERE product_id IS NOT NULL)""",
+    "dim_customer": """
+        SELECT customer_id, customer_name, customer_email, sha256(customer_id::VARCHAR) AS customer_sk,
+            sha256(concat_ws('|', customer_city, customer_state)) AS location_sk
+        FROM (SELECT DISTINCT customer_id, customer_name, customer_email, customer_city, customer_state
+              FROM silver WHERE customer_id IS NOT NULL)""",
+    "dim_location": """
+        SELECT customer_city AS city, customer_state AS state,
+            sha256(concat_ws('|', customer_city, customer_state)) AS location_sk
+        FROM (SELECT DISTINCT customer_city, customer_state FROM silver
+              WHERE customer_city IS NOT NULL AND customer_state IS NOT NULL)""",
+}
+
+_STAR_CTES = ", ".join([_SILVER] + [f"{name} AS ({body})" for name, body in _STAR.items()])
+
+#: Each star table alone (DuckDB).
+FACT_ORDER_SQL = f"WITH {_STAR_CTES} SELECT * FROM fact_order"
+DIM_DATE_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_date"
+DIM_ORDER_STATUS_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_order_status"
+DIM_PAYMENT_METHOD_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_payment_method"
+DIM_PRODUCT_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_product"
+DIM_CUSTOMER_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_customer"
+DIM_LOCATION_SQL = f"WITH {_STAR_CTES} SELECT * FROM dim_location"
+
+_KEYS = {
+    "fact_order": "order_id",
+    "dim_date": "date_sk",
+    "dim_order_status": "order_status_sk",
+    "dim_payment_method": "payment_method_sk",
+    "dim_product": "product_sk",
+    "dim_customer": "customer_sk",
+    "dim_location": "location_sk",
+}
+
+_PROFILE = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count, count(DISTINCT {key})::BIGINT AS distinct_keys "
+    f"FROM {name}"
+    for name, key in _KEYS.items()
+)
+
+#: Row counts and distinct keys of the star tables (DuckDB).
+BUILD_GOLD_STAR_SQL = f"WITH {_STAR_CTES} {_PROFILE}"
+
+#: Row count of each stage of the end-to-end run (DuckDB).
+ORDERS_LAKEHOUSE_RUN_SQL = (
+    f"WITH {_STAR_CTES} "
+    "SELECT 'raw_rules' AS stage, 19::BIGINT AS rows "
+    "UNION ALL SELECT 'silver', count(*)::BIGINT FROM silver "
+    "UNION ALL SELECT 'clean_rules', 19::BIGINT "
+    + " ".join(f"UNION ALL SELECT '{name}', count(*)::BIGINT FROM {name}" for name in _KEYS)
+)
+
+#: Distinct customer ids and their keys (DuckDB).
+SURROGATE_KEY_SQL = (
+    "SELECT customer_id, sha256(customer_id::VARCHAR) AS customer_sk "
+    "FROM (SELECT DISTINCT customer_id FROM order_feed)"
+)
+
+#: Distinct (city, state) pairs and their keys (DuckDB).
+COMPOSITE_KEY_SQL = (
+    "SELECT customer_city, customer_state, sha256(concat_ws('|', customer_city, customer_state)) AS location_sk "
+    "FROM (SELECT DISTINCT customer_city, customer_state FROM order_feed)"
+)
+
+#: Distinct order dates and their keys (DuckDB).
+DATE_KEY_SQL = (
+    "SELECT full_date, sha256(full_date::VARCHAR) AS date_sk "
+    "FROM (SELECT DISTINCT CAST(order_date AS DATE) AS full_date FROM order_feed)"
+)
+
+#: Orders and revenue per category (DuckDB).
+REVENUE_BY_CATEGORY_SQL = (
+    f"WITH {_SILVER} SELECT category, count(*)::BIGINT AS orders, "
+    "coalesce(sum(floor(quantity * unit_price * 100 + 0.5)::BIGINT), 0)::BIGINT AS revenue_cents "
+    "FROM silver GROUP BY category"
+)
+
+#: Orders, units and revenue per order date (DuckDB).
+DAILY_REVENUE_SQL = (
+    f"WITH {_STAR_CTES} SELECT full_date, is_weekend, count(*)::BIGINT AS orders, "
+    "coalesce(sum(quantity), 0)::BIGINT AS units, "
+    "coalesce(sum(floor(total_amount * 100 + 0.5)::BIGINT), 0)::BIGINT AS revenue_cents "
+    "FROM fact_order JOIN dim_date ON order_date_sk = date_sk GROUP BY full_date, is_weekend"
+)
+
+#: Ten customers with the most revenue (DuckDB).
+TOP_CUSTOMERS_BY_REVENUE_SQL = (
+    f"WITH {_SILVER}, t AS (SELECT customer_id, count(*)::BIGINT AS orders, "
+    "coalesce(sum(floor(quantity * unit_price * 100 + 0.5)::BIGINT), 0)::BIGINT AS revenue_cents "
+    "FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id) "
+    "SELECT rank, customer_id, orders, revenue_cents FROM ("
+    "SELECT row_number() OVER (ORDER BY revenue_cents DESC, customer_id ASC)::INTEGER AS rank, * FROM t) "
+    "WHERE rank <= 10"
+)
+
+#: Keys carried by several dimension rows (DuckDB).
+DIM_KEY_CONFLICTS_SQL = f"""
+WITH {_STAR_CTES}
+SELECT 'dim_product' AS dimension, c.sk, c.natural_id, c.dim_rows,
+    (SELECT count(*) FROM fact_order f WHERE f.product_sk = c.sk)::BIGINT AS fact_rows
+FROM (SELECT product_sk AS sk, min(product_id)::BIGINT AS natural_id, count(*)::BIGINT AS dim_rows
+      FROM dim_product GROUP BY product_sk HAVING count(*) >= 2) c
+UNION ALL
+SELECT 'dim_customer', c.sk, c.natural_id, c.dim_rows,
+    (SELECT count(*) FROM fact_order f WHERE f.customer_sk = c.sk)::BIGINT
+FROM (SELECT customer_sk AS sk, min(customer_id)::BIGINT AS natural_id, count(*)::BIGINT AS dim_rows
+      FROM dim_customer GROUP BY customer_sk HAVING count(*) >= 2) c
+"""
+
+
+def _orphans(child: str, key: str, parent: str, parent_key: str) -> str:
+    return (
+        f"SELECT '{child}.{key}' AS relation, count(*)::BIGINT AS child_rows, "
+        f"count(*) FILTER (WHERE {key} IS NULL)::BIGINT AS null_keys, "
+        f"count(*) FILTER (WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {parent_key} FROM {parent} "
+        f"WHERE {parent_key} IS NOT NULL))::BIGINT AS orphan_rows FROM {child}"
+    )
+
+
+#: NULL and orphan keys per relation of the star (DuckDB).
+ORPHAN_FACT_KEYS_SQL = f"WITH {_STAR_CTES} " + " UNION ALL ".join(
+    [
+        _orphans("fact_order", "order_date_sk", "dim_date", "date_sk"),
+        _orphans("fact_order", "shipping_date_sk", "dim_date", "date_sk"),
+        _orphans("fact_order", "customer_sk", "dim_customer", "customer_sk"),
+        _orphans("fact_order", "product_sk", "dim_product", "product_sk"),
+        _orphans("fact_order", "payment_method_sk", "dim_payment_method", "payment_method_sk"),
+        _orphans("fact_order", "order_status_sk", "dim_order_status", "order_status_sk"),
+        _orphans("dim_customer", "location_sk", "dim_location", "location_sk"),
+    ]
+)

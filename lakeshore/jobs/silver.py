@@ -122,8 +122,68 @@ def _sql(name: str) -> str:
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
 
 
+#: One feed row per order id, chosen as the cleaning chooses it (DuckDB).
+DEDUPE_BY_KEY_SQL = _sql("deduped_orders")
+
 #: Deduplicated, trimmed and imputed feed rows with cleaning flags (DuckDB).
-STAGED_ORDERS_SQL = _sql("staged_orders")
+STAGED_ORDERS_SQL = _sql("staged_orders").replace("{deduped}", DEDUPE_BY_KEY_SQL)
+
+_NORMALIZED = (
+    "regexp_replace(regexp_replace(lower(trim({c}, ' ')), '[^a-z0-9@._-]', '', 'g'), '@+', '@', 'g')"
+)
+
+#: Deduplicated rows with missing prices filled by the product mean (DuckDB).
+IMPUTE_GROUP_MEAN_SQL = f"""
+WITH d AS ({DEDUPE_BY_KEY_SQL}),
+m AS (
+    SELECT product_id,
+        CASE WHEN count(*) FILTER (WHERE isnan(unit_price) OR abs(unit_price) >= 1e18) > 0 THEN avg(unit_price)
+             ELSE CAST(sum(CAST(CASE WHEN abs(unit_price) < 1e18 THEN unit_price END AS DECIMAL(38, 10))) AS DOUBLE)
+                  / CAST(count(unit_price) AS DOUBLE)
+        END AS mean_price
+    FROM d GROUP BY product_id
+)
+SELECT d.* REPLACE (coalesce(d.unit_price, m.mean_price) AS unit_price)
+FROM d LEFT JOIN m ON d.product_id IS NOT DISTINCT FROM m.product_id
+"""
+
+#: Feed rows with outer spaces stripped from names (DuckDB).
+TRIM_COLUMNS_SQL = "SELECT * REPLACE (trim(customer_name, ' ') AS customer_name) FROM order_feed"
+
+#: Feed rows with a quantity of at least one (DuckDB).
+FILTER_RANGE_SQL = "SELECT * FROM order_feed WHERE quantity >= 1"
+
+#: Feed rows with an order date (DuckDB).
+DROP_MISSING_SQL = "SELECT * FROM order_feed WHERE order_date IS NOT NULL"
+
+#: Feed rows with inverted dates swapped (DuckDB).
+SWAP_INVERTED_SQL = (
+    "SELECT * REPLACE ("
+    "CASE WHEN order_date > shipping_date THEN shipping_date ELSE order_date END AS order_date, "
+    "CASE WHEN order_date > shipping_date THEN order_date ELSE shipping_date END AS shipping_date) "
+    "FROM order_feed"
+)
+
+#: Distinct raw emails and their normalised form (DuckDB).
+NORMALIZE_EMAIL_SQL = (
+    f"SELECT raw_email, {_NORMALIZED.format(c='raw_email')} AS email "
+    "FROM (SELECT DISTINCT customer_email AS raw_email FROM order_feed)"
+)
+
+#: Distinct raw emails and their normalised form, NULL unless loosely valid (DuckDB).
+NULL_UNLESS_MATCHES_SQL = (
+    f"SELECT raw_email, CASE WHEN regexp_matches({_NORMALIZED.format(c='raw_email')}, '@[^@]+\\.[^@]+') "
+    f"THEN {_NORMALIZED.format(c='raw_email')} END AS email "
+    "FROM (SELECT DISTINCT customer_email AS raw_email FROM order_feed)"
+)
+
+#: Rows landed more than 30 days after the order (DuckDB).
+LATE_ORDER_ROWS_SQL = """
+SELECT order_id, order_date, landed_at, source_file,
+    floor(date_diff('microsecond', order_date, landed_at) / 86400000000)::INTEGER AS lag_days
+FROM order_feed
+WHERE date_diff('microsecond', order_date, landed_at) > 30 * 86400000000
+"""
 
 _ORDER_SELECT = ", ".join(
     [

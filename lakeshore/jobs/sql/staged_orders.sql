@@ -1,26 +1,7 @@
--- Deduplicated, trimmed and imputed order rows with the cleaning flags
--- (DuckDB dialect).  Shared by the silver, audit and imputation checks.
-WITH ranked AS (
-    SELECT *,
-        row_number() OVER (
-            PARTITION BY order_id
-            ORDER BY
-                CASE WHEN regexp_matches(
-                    regexp_replace(regexp_replace(lower(trim(customer_email, ' ')), '[^a-z0-9@._-]', '', 'g'), '@+', '@', 'g'),
-                    '@[^@]+\.[^@]+') THEN 0 ELSE 1 END,
-                landed_at ASC NULLS LAST,
-                order_date ASC NULLS LAST, shipping_date ASC NULLS LAST, status ASC NULLS LAST,
-                quantity ASC NULLS LAST, unit_price ASC NULLS LAST, payment_method ASC NULLS LAST,
-                customer_id ASC NULLS LAST, customer_name ASC NULLS LAST, customer_email ASC NULLS LAST,
-                customer_city ASC NULLS LAST, customer_state ASC NULLS LAST, product_id ASC NULLS LAST,
-                product_name ASC NULLS LAST, category ASC NULLS LAST, supplier ASC NULLS LAST,
-                review ASC NULLS LAST, source_file ASC NULLS LAST
-        ) AS rn
-    FROM order_feed
-),
-deduped AS (
-    SELECT * EXCLUDE (rn) REPLACE (trim(customer_name, ' ') AS customer_name)
-    FROM ranked WHERE rn = 1
+-- Deduplicated, trimmed and imputed order rows with the cleaning flags (DuckDB).
+-- The deduplicated feed rows are substituted for the placeholder below.
+WITH deduped AS (
+    SELECT * REPLACE (trim(customer_name, ' ') AS customer_name) FROM ({deduped})
 ),
 means AS (
     SELECT product_id,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -69,34 +69,26 @@ def duck(sf_dir):
 
 
 def _norm(v):
-    if v is None:
-        return None
+    """A comparable form of one cell: dates as datetimes, floats rounded, NaN named."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+        return "NaN" if math.isnan(v) else round(v, 9)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (x is pd.NaT or (x is not None and not isinstance(x, (list, tuple, str)) and pd.isna(x) is True)) else x) for x in rec))
-    return out
+def assert_same_rows(spark_df, relation) -> None:
+    """Same column names and the same multiset of rows (floats compared to 1e-9).
 
-
-def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
-    """Same columns and the same multiset of rows (floats compared to 1e-9)."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(duck_df.columns)
-    a = sorted(rows_of(got), key=repr)
-    b = sorted(rows_of(duck_df), key=repr)
-    assert len(a) == len(b)
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diff, diff[:5]
+    ``relation`` is a DuckDB relation; both sides are compared as Python values.
+    """
+    assert spark_df.columns == list(relation.columns)
+    got = sorted((tuple(_norm(x) for x in row) for row in spark_df.collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in row) for row in relation.fetchall()), key=repr)
+    assert len(got) == len(want)
+    diff = [(x, y) for x, y in zip(got, want) if x != y]
+    assert not diff, diff[:3]
