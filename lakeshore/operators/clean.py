@@ -124,9 +124,3 @@ def null_unless_matches(df: DataFrame, col: str, pattern: str) -> DataFrame:
     """NULL the values of ``col`` that contain no match of ``pattern``."""
     return df.withColumn(col, _null_unless_matches(F.col(col), pattern))
 
-
-def null_where(df: DataFrame, cols: Sequence[str], condition: Column) -> DataFrame:
-    """NULL ``cols`` on rows where ``condition`` is true (NULL condition: unchanged)."""
-    return df.withColumns(
-        {c: F.when(F.coalesce(condition, F.lit(False)), F.lit(None)).otherwise(F.col(c)) for c in cols}
-    )
