@@ -58,13 +58,17 @@ def order_preference(df: DataFrame) -> list[Column]:
     return prefer
 
 
-def staged_orders(df: DataFrame) -> DataFrame:
-    """Deduplicated, trimmed and imputed order rows with one flag per later filter.
+def dedupe_orders(df: DataFrame) -> DataFrame:
+    """One row per ``order_id`` (NULL ids are one key), the preferred copy."""
+    return dedupe_by_key(df, ["order_id"], prefer=order_preference(df))
+
+
+def stage_deduped(deduped: DataFrame) -> DataFrame:
+    """Trimmed and imputed deduplicated rows with one flag per later filter.
 
     Nothing is dropped yet: the flags let the audit count each stage and the
     silver rows be a plain filter of the same plan.
     """
-    deduped = dedupe_by_key(df, ["order_id"], prefer=order_preference(df))
     imputed = impute_group_mean(trim_columns(deduped, ["customer_name"]), "unit_price", ["product_id"])
     return imputed.withColumns(
         {
@@ -75,6 +79,11 @@ def staged_orders(df: DataFrame) -> DataFrame:
     ).withColumn(_EMAIL_OK, F.col(_CLEAN_EMAIL).isNotNull())
 
 
+def staged_orders(df: DataFrame) -> DataFrame:
+    """Deduplicated, trimmed and imputed order rows with one flag per later filter."""
+    return stage_deduped(dedupe_orders(df))
+
+
 def finish_silver(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Apply the filters and repairs to staged rows; the 17 order columns plus ``keep``."""
     kept = staged.where(F.col(_QTY_OK) & F.col(_DATE_OK) & F.col(_EMAIL_OK))

@@ -59,11 +59,11 @@ def preference_key() -> Column:
     return F.struct(*parts)
 
 
-def best_copies(rows: DataFrame) -> DataFrame:
-    """One row per order id: the preferred copy (map-side combined ``min_by``)."""
-    cols = [c for c in FEED_COLUMNS if c != "order_id"]
-    best = rows.groupBy("order_id").agg(F.min_by(F.struct(*cols), preference_key()).alias("__row"))
-    return best.select("order_id", *[F.col("__row")[c].alias(c) for c in cols])
+def best_copies(rows: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
+    """One row per key: the preferred copy of the order (map-side combined ``min_by``)."""
+    cols = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), preference_key()).alias("__row"))
+    return best.select(*keys, *[F.col("__row")[c].alias(c) for c in cols])
 
 
 def repair(deduped: DataFrame) -> DataFrame:
