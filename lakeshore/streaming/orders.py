@@ -78,8 +78,9 @@ def repair(deduped: DataFrame) -> DataFrame:
 class SilverStream:
     """Paths of the streaming silver table, its late rows and its hourly sales."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, hourly: bool = True):
         self.root = root.rstrip("/")
+        self.with_hourly = hourly
         self.best = f"{self.root}/best_copies"
         self.late = f"{self.root}/late_rows"
         self.hourly = f"{self.root}/hourly"
@@ -116,7 +117,8 @@ class SilverStream:
         write_batch(batch.where(late), self.late, batch_id)
         fresh = batch.where(~late)
         write_batch(best_copies(fresh), self.best, batch_id)
-        self._update_hours(spark, fresh, batch_id)
+        if self.with_hourly:
+            self._update_hours(spark, fresh, batch_id)
 
     def _update_hours(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         touched_ids = fresh.select("order_id").distinct()
