@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.merge import apply_changes, scd2_history, valid_changes
 from lakeshore.schema import CUSTOMER_ATTRIBUTES
-from lakeshore.session import workspace
+from lakeshore.session import job_output
 from lakeshore.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def shoppers_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes with a known operation, one row per change position, quarantining the rest."""
     changes, unknown = valid_changes(read_table(spark, data_dir, "shopper_updates"))
-    unknown.write.mode("overwrite").parquet(workspace(spark, "customers", "quarantine"))
+    unknown.write.mode("overwrite").parquet(job_output(spark, data_dir, "customers", "quarantine"))
     return changes
 
 
@@ -38,7 +38,7 @@ def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = apply_changes(
         shoppers_master(spark, data_dir), applicable_changes(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES
     )
-    path = workspace(spark, "customers", "master")
+    path = job_output(spark, data_dir, "customers", "master")
     master.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -47,7 +47,7 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, from the master snapshot and the change feed."""
     initial = read_table(spark, data_dir, "shoppers").select("customer_id", *CUSTOMER_ATTRIBUTES, "signed_up_at")
     history = scd2_history(initial, applicable_changes(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES)
-    path = workspace(spark, "customers", "history")
+    path = job_output(spark, data_dir, "customers", "history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

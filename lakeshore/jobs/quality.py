@@ -19,7 +19,7 @@ from lakeshore.operators import quality as q
 from lakeshore.plans.lakehouse import store_validation
 from lakeshore.plans.orders import CANCELLED, PAYMENT_METHODS, STATES, STATUSES, customer_rules, order_rules
 from lakeshore.schema import FEED_COLUMNS
-from lakeshore.session import workspace
+from lakeshore.session import job_output
 from lakeshore.sources.tables import read_table
 
 SUITE_COLUMNS = [
@@ -46,19 +46,19 @@ CHECK_COLUMNS = [
 ]
 
 
-def _suite(df: DataFrame, rules: Sequence[q.Rule], name: str) -> DataFrame:
-    stored = store_validation(df, list(rules), workspace(df.sparkSession, "quality", name))
+def _suite(df: DataFrame, rules: Sequence[q.Rule], data_dir: str, name: str) -> DataFrame:
+    stored = store_validation(df, list(rules), job_output(df.sparkSession, data_dir, "quality", name))
     return stored.select(*SUITE_COLUMNS)
 
 
 def validate_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19-rule order suite on the raw landed feed; the result table is stored."""
-    return _suite(order_feed(spark, data_dir), order_rules(), "raw")
+    return _suite(order_feed(spark, data_dir), order_rules(), data_dir, "raw")
 
 
 def validate_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19-rule order suite on the silver rows as written (all part files)."""
-    return _suite(silver_orders(spark, data_dir), order_rules(), "clean")
+    return _suite(silver_orders(spark, data_dir), order_rules(), data_dir, "clean")
 
 
 def _both_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def rule_mostly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rules (1 to 6) of the order suite on the customer master."""
-    return _suite(read_table(spark, data_dir, "shoppers"), customer_rules(), "customer_master")
+    return _suite(read_table(spark, data_dir, "shoppers"), customer_rules(), data_dir, "customer_master")
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = order_feed(spark, data_dir)
     rules = [r for r in order_rules() if r.rule_type != "unique"]
     tagged = feed.withColumn("failed_rules", q.failed_rules(feed, rules))
-    root = workspace(spark, "quarantine", "orders")
+    root = job_output(spark, data_dir, "quarantine", "orders")
     (
         tagged.withColumn("accepted", F.size("failed_rules") == 0)
         .write.mode("overwrite")

@@ -18,7 +18,7 @@ from lakeshore.functions.text import null_unless_matches as null_unless_matches_
 from lakeshore.operators import clean
 from lakeshore.plans import orders
 from lakeshore.plans.lakehouse import write_silver
-from lakeshore.session import workspace
+from lakeshore.session import job_output
 from lakeshore.sources.csv import read_orders_csv
 from lakeshore.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed, write silver as headed CSV and read back what was written."""
-    path = workspace(spark, "silver", "orders")
-    write_silver(order_feed(spark, data_dir), path, workspace(spark, "silver", "_audit"))
+    path = job_output(spark, data_dir, "silver", "orders")
+    write_silver(order_feed(spark, data_dir), path, job_output(spark, data_dir, "silver", "_audit"))
     return read_orders_csv(spark, path)
 
 
@@ -49,7 +49,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feed row per order id, chosen as the silver cleaning chooses it."""
     feed = order_feed(spark, data_dir)
-    return clean.dedupe_by_key(feed, ["order_id"], prefer=orders.order_preference(feed))
+    return orders.dedupe_orders(feed).select(*feed.columns)
 
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ is fine), and imputed prices follow the current product means.
 
 Choosing a copy is a minimum under a total order, so it merges: the best
 copy over days 1..d is the best of each day's best copies.  Each landing day
-therefore writes only its own best copies, as its own partition
-``day=<yyyy-MM-dd>`` (dynamic overwrite makes a rerun of a day replace
-itself), and a commit log records the days in order.  The silver table as of
+therefore writes only its own best copies (one row per order and day), and a
+commit log records the days in order.  The silver table as of
 any committed day is the minimum per order over the partitions up to that
 day, imputed and repaired exactly as the batch cleaning does — so it never
 holds an order twice.  A restart reads the commit log and resumes after the
 last committed day.
 
-Days are written in chunks (one Spark job per chunk, one partition per day)
-and committed in day order once their chunk is safely written.
+Days are written in chunks, one Spark job and one folder per chunk
+(``chunk=<first day>``, replaced whole if the chunk is rerun), and committed
+in day order once their chunk is safely written.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from lakeshore.schema import FEED_SCHEMA
 from lakeshore.streaming.orders import best_copies
 
 DAY = "day"
-DAYS_PER_CHUNK = 64
+DAYS_PER_CHUNK = 92
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,12 +69,7 @@ class IncrementalSilver:
             chunk = days[start : start + DAYS_PER_CHUNK]
             rows = landed.where(F.col(DAY).isin(chunk))
             best = best_copies(rows, keys=("order_id", DAY))
-            (
-                best.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY)
-                .parquet(self.copies)
-            )
+            best.write.mode("overwrite").parquet(f"{self.copies}/chunk={chunk[0]:%Y%m%d}")
             self._commit(spark, chunk)
 
     def _commit(self, spark: SparkSession, days: list) -> None:
@@ -87,7 +82,7 @@ class IncrementalSilver:
         schema = T.StructType(FEED_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
         if not _exists(spark, self.copies):
             return spark.createDataFrame([], FEED_SCHEMA)
-        copies = spark.read.schema(schema).parquet(self.copies)
+        copies = spark.read.schema(schema).parquet(self.copies).select(*schema.fieldNames())
         committed = self.committed_days(spark)
         copies = copies.join(F.broadcast(committed), DAY, "left_semi") if as_of is None else copies.where(
             F.col(DAY) <= F.lit(as_of)

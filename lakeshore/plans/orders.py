@@ -52,15 +52,26 @@ AUDIT_COLUMNS = [
 
 def order_preference(df: DataFrame) -> list[Column]:
     """Which copy of an order to keep: a usable email first, then the earliest landing."""
-    prefer = [clean_email(F.col("customer_email")).isNull().asc()]
+    usable = F.col(_CLEAN_EMAIL) if _CLEAN_EMAIL in df.columns else clean_email(F.col("customer_email"))
+    prefer = [usable.isNull().asc()]
     if "landed_at" in df.columns:
         prefer.append(F.col("landed_at").asc_nulls_last())
     return prefer
 
 
+def with_clean_email(df: DataFrame) -> DataFrame:
+    """Add the normalised, loosely valid email once, for every later step to reuse."""
+    return df.withColumn(_CLEAN_EMAIL, clean_email(F.col("customer_email")))
+
+
 def dedupe_orders(df: DataFrame) -> DataFrame:
-    """One row per ``order_id`` (NULL ids are one key), the preferred copy."""
-    return dedupe_by_key(df, ["order_id"], prefer=order_preference(df))
+    """One row per ``order_id`` (NULL ids are one key), the preferred copy.
+
+    The cleaned email is computed once before the shuffle and carried along,
+    so the preference and the later email step share one evaluation.
+    """
+    keyed = df if _CLEAN_EMAIL in df.columns else with_clean_email(df)
+    return dedupe_by_key(keyed, ["order_id"], prefer=order_preference(keyed))
 
 
 def stage_deduped(deduped: DataFrame) -> DataFrame:
@@ -69,12 +80,13 @@ def stage_deduped(deduped: DataFrame) -> DataFrame:
     Nothing is dropped yet: the flags let the audit count each stage and the
     silver rows be a plain filter of the same plan.
     """
+    if _CLEAN_EMAIL not in deduped.columns:
+        deduped = with_clean_email(deduped)
     imputed = impute_group_mean(trim_columns(deduped, ["customer_name"]), "unit_price", ["product_id"])
     return imputed.withColumns(
         {
             _QTY_OK: F.coalesce(F.col("quantity") >= 1, F.lit(False)),
             _DATE_OK: F.col("order_date").isNotNull(),
-            _CLEAN_EMAIL: clean_email(F.col("customer_email")),
         }
     ).withColumn(_EMAIL_OK, F.col(_CLEAN_EMAIL).isNotNull())
 

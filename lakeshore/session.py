@@ -9,6 +9,7 @@ setting gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def input_key(data_dir: str) -> str:
+    """Short stable name for an input folder, so outputs of different inputs never mix."""
+    name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "input"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{name}-{digest}"
+
+
+def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Workspace folder for a job's outputs over the tables in ``data_dir``.
+
+    Outputs are kept apart per input folder: resumable state (commit logs,
+    stream checkpoints) must never be picked up by a run over other tables.
+    """
+    return workspace(spark, "runs", input_key(data_dir), *parts)
