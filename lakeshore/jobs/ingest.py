@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.jobs.silver import order_feed, silver_orders
+from lakeshore.jobs.silver import DEDUPE_BY_KEY_SQL, ORDER_SELECT_SQL, STAGED_TEMPLATE_SQL, order_feed, silver_orders
 from lakeshore.plans.orders import clean_orders
 from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from lakeshore.session import job_output
@@ -118,3 +118,83 @@ WRITE_PARQUET_TABLES_SQL = (
     "UNION ALL SELECT 'shoppers', count(*)::BIGINT FROM shoppers "
     "UNION ALL SELECT 'order_feed', count(*)::BIGINT FROM order_feed"
 )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the partner line parser.
+# ---------------------------------------------------------------------------
+
+_TYPES = {
+    "order_id": "BIGINT", "order_date": "TIMESTAMP", "shipping_date": "TIMESTAMP", "status": "VARCHAR",
+    "quantity": "INTEGER", "unit_price": "DOUBLE", "payment_method": "VARCHAR", "customer_id": "BIGINT",
+    "customer_name": "VARCHAR", "customer_email": "VARCHAR", "customer_city": "VARCHAR",
+    "customer_state": "VARCHAR", "product_id": "BIGINT", "product_name": "VARCHAR", "category": "VARCHAR",
+    "supplier": "VARCHAR", "review": "VARCHAR",
+}
+
+
+def _typed_sql(raw: str, sql_type: str) -> str:
+    if sql_type in ("BIGINT", "INTEGER"):
+        return f"CASE WHEN regexp_matches({raw}, '^[+-]?[0-9]+$') THEN TRY_CAST({raw} AS {sql_type}) END"
+    if sql_type == "DOUBLE":
+        return (
+            f"CASE WHEN regexp_matches({raw}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"AND isfinite(TRY_CAST({raw} AS DOUBLE)) THEN TRY_CAST({raw} AS DOUBLE) END"
+        )
+    if sql_type == "TIMESTAMP":
+        return (
+            f"CASE WHEN regexp_matches({raw}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+            f"THEN TRY_CAST({raw} AS TIMESTAMP) END"
+        )
+    return raw
+
+
+_RAW = "fields[list_position(header, '{c}')]"
+
+_CLASSIFIED_SQL = f"""
+WITH l AS (SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS body FROM csv_lines),
+f AS (
+    SELECT file_path, line_no, body = '' AS blank,
+        regexp_matches(',' || body, '^(,("([^"]|"")*"|[^,"]*))*$') AS well_formed,
+        list_transform(regexp_extract_all(',' || body, ',("([^"]|"")*"|[^,"]*)', 1),
+            lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') WHEN x = '' THEN NULL ELSE x END)
+            AS fields
+    FROM l
+),
+h AS (
+    SELECT file_path, list_transform(fields, lambda x: regexp_replace(x, '^\\x{{FEFF}}', '')) AS header
+    FROM f WHERE line_no = 1
+),
+j AS (
+    SELECT f.*, h.header,
+        coalesce(list_sort(h.header) = {sorted(_TYPES)!r}::VARCHAR[], false) AS header_ok
+    FROM f LEFT JOIN h ON f.file_path = h.file_path
+),
+t AS (
+    SELECT file_path, line_no, blank, well_formed, header_ok, len(fields) AS n_fields,
+        {", ".join(f"{_typed_sql(_RAW.format(c=c), t)} AS {c}" for c, t in _TYPES.items())},
+        ({" OR ".join(f"({_RAW.format(c=c)} IS NOT NULL AND {_typed_sql(_RAW.format(c=c), t)} IS NULL)" for c, t in _TYPES.items())}) AS bad_value
+    FROM j
+)
+SELECT * FROM t
+"""
+
+#: Typed order rows parsed from the partner lines (DuckDB).
+INGEST_PARTNER_CSV_SQL = (
+    f"SELECT {', '.join(_TYPES)}, file_path, line_no FROM ({_CLASSIFIED_SQL}) "
+    "WHERE line_no > 1 AND NOT blank AND header_ok AND well_formed AND n_fields = 17 AND NOT bad_value"
+)
+
+_BOTH_SOURCES = (
+    "SELECT *, 'shop' AS source FROM order_feed UNION ALL "
+    f"SELECT {', '.join(_TYPES)}, file_path AS source_file, NULL::TIMESTAMP AS landed_at, 'partner' AS source "
+    f"FROM ({INGEST_PARTNER_CSV_SQL})"
+)
+
+#: One silver table over the shop feed and the parsed partner rows (DuckDB).
+CLEAN_ALL_SOURCES_SQL = (
+    "WITH staged AS ("
+    + STAGED_TEMPLATE_SQL.replace("{deduped}", DEDUPE_BY_KEY_SQL.replace("FROM order_feed", f"FROM ({_BOTH_SOURCES})"))
+    + f") SELECT {ORDER_SELECT_SQL}, source FROM staged "
+    "WHERE quantity_ok AND order_date_ok AND clean_email IS NOT NULL"
+)

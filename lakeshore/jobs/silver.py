@@ -125,8 +125,11 @@ def _sql(name: str) -> str:
 #: One feed row per order id, chosen as the cleaning chooses it (DuckDB).
 DEDUPE_BY_KEY_SQL = _sql("deduped_orders")
 
+#: Trimming, imputation and cleaning flags over deduplicated rows given in place of {deduped} (DuckDB).
+STAGED_TEMPLATE_SQL = _sql("staged_orders")
+
 #: Deduplicated, trimmed and imputed feed rows with cleaning flags (DuckDB).
-STAGED_ORDERS_SQL = _sql("staged_orders").replace("{deduped}", DEDUPE_BY_KEY_SQL)
+STAGED_ORDERS_SQL = STAGED_TEMPLATE_SQL.replace("{deduped}", DEDUPE_BY_KEY_SQL)
 
 _NORMALIZED = (
     "regexp_replace(regexp_replace(lower(trim({c}, ' ')), '[^a-z0-9@._-]', '', 'g'), '@+', '@', 'g')"
@@ -185,7 +188,7 @@ FROM order_feed
 WHERE date_diff('microsecond', order_date, landed_at) > 30 * 86400000000
 """
 
-_ORDER_SELECT = ", ".join(
+ORDER_SELECT_SQL = ", ".join(
     [
         "order_id",
         "CASE WHEN order_date > shipping_date THEN shipping_date ELSE order_date END AS order_date",
@@ -198,7 +201,7 @@ _ORDER_SELECT = ", ".join(
 
 #: Silver order rows (DuckDB).
 CLEAN_ORDERS_SILVER_SQL = (
-    f"WITH staged AS ({STAGED_ORDERS_SQL}) SELECT {_ORDER_SELECT} FROM staged "
+    f"WITH staged AS ({STAGED_ORDERS_SQL}) SELECT {ORDER_SELECT_SQL} FROM staged "
     "WHERE quantity_ok AND order_date_ok AND clean_email IS NOT NULL"
 )
 
