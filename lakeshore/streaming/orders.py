@@ -12,9 +12,9 @@ replaces its own partition.
   best of the per-batch bests is the best over the whole stream: readers fold
   the batches with ``min_by`` per order.  Rows landing more than 30 days
   after the order are diverted to a side table.
-* Hourly sales: a batch recomputes the hour windows its orders touch from
-  the folded silver table and writes them as the latest version of those
-  windows, so a replaced copy never counts twice.
+* Hourly sales: for the orders a batch touched, the batch writes minus their
+  silver row before it and plus their silver row after it, per hour window;
+  readers sum the changes, so a replaced copy never counts twice.
 * Rule counts: counts add up, so a batch writes its own per-day counts and
   readers sum them.
 """
@@ -98,18 +98,26 @@ class SilverStream:
         return read_batches(spark, self.late, FEED_SCHEMA).drop(BATCH)
 
     def hourly_sales(self, spark: SparkSession) -> DataFrame:
-        """Orders, units and revenue per hour window, latest version of each window."""
+        """Orders, units and revenue per hour window: the sum of every batch's changes."""
         schema = T.StructType(
             [
                 T.StructField("window_start", T.TimestampNTZType()),
-                T.StructField("window_end", T.TimestampNTZType()),
                 T.StructField("orders", T.LongType()),
                 T.StructField("units", T.LongType()),
                 T.StructField("revenue_cents", T.LongType()),
             ]
         )
-        latest = latest_per_key(read_batches(spark, self.hourly, schema), "window_start")
-        return latest.where(F.col("orders") > 0).select(*[f.name for f in schema.fields])
+        deltas = read_batches(spark, self.hourly, schema)
+        totals = deltas.groupBy("window_start").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("orders", "units", "revenue_cents")]
+        )
+        return totals.where(F.col("orders") > 0).select(
+            "window_start",
+            F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
+            "orders",
+            "units",
+            "revenue_cents",
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -121,27 +129,24 @@ class SilverStream:
             self._update_hours(spark, fresh, batch_id)
 
     def _update_hours(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        touched_ids = fresh.select("order_id").distinct()
-        previous = read_batches(spark, self.best, FEED_SCHEMA).where(F.col(BATCH) < batch_id)
-        before = repair(best_copies(previous.drop(BATCH).join(touched_ids, "order_id", "left_semi")))
-        after = repair(
-            best_copies(read_batches(spark, self.best, FEED_SCHEMA).drop(BATCH).join(touched_ids, "order_id", "left_semi"))
-        )
-        hours = (
-            before.select(hour_start(F.col("order_date")).alias("window_start"))
-            .unionByName(after.select(hour_start(F.col("order_date")).alias("window_start")))
-            .distinct()
+        """Write how this batch changed each hour window.
+
+        Only the orders this batch touched can change: their silver row before
+        the batch is taken away and their silver row after it is added, so the
+        per-window sums over all batches always equal the sums over silver.
+        """
+        touched = fresh.select("order_id").distinct()
+        copies = read_batches(spark, self.best, FEED_SCHEMA).join(touched, "order_id", "left_semi")
+        before = repair(best_copies(copies.where(F.col(BATCH) < batch_id).drop(BATCH)))
+        after = repair(best_copies(copies.drop(BATCH)))
+        signed = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1)))
+        cents = F.coalesce(revenue_cents(), F.lit(0))
+        delta = signed.groupBy(hour_start(F.col("order_date")).alias("window_start")).agg(
+            F.sum("__sign").cast("bigint").alias("orders"),
+            F.sum(F.col("__sign") * F.col("quantity")).cast("bigint").alias("units"),
+            F.sum(F.col("__sign") * cents).cast("bigint").alias("revenue_cents"),
         )
-        silver = self.silver(spark).withColumn("window_start", hour_start(F.col("order_date")))
-        counts = hourly_counts(silver.join(hours, "window_start", "left_semi"))
-        refreshed = hours.join(counts, "window_start", "left").select(
-            "window_start",
-            F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
-            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-            F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
-            F.coalesce(F.col("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
-        )
-        write_batch(refreshed, self.hourly, batch_id)
+        write_batch(delta, self.hourly, batch_id)
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop (restartable)."""
@@ -159,14 +164,9 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("HOUR", ts).cast("timestamp_ntz")
 
 
-def hourly_counts(silver: DataFrame) -> DataFrame:
-    """Orders, units and revenue in cents per ``window_start`` of silver rows."""
-    revenue = F.floor(F.col("quantity") * F.col("unit_price") * F.lit(100) + F.lit(0.5)).cast("bigint")
-    return silver.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.coalesce(F.sum(revenue), F.lit(0)).cast("bigint").alias("revenue_cents"),
-    )
+def revenue_cents() -> Column:
+    """Revenue of a silver row in whole cents, rounding half up (NULL price: NULL)."""
+    return F.floor(F.col("quantity") * F.col("unit_price") * F.lit(100) + F.lit(0.5)).cast("bigint")
 
 
 RULE_COUNT_COLUMNS = [
