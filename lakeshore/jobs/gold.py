@@ -116,14 +116,28 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, units and revenue per order date from the written fact and calendar."""
+    """Orders, units and revenue per order date from the written fact and calendar.
+
+    The fact is aggregated per date key before the join, so only one row per
+    date meets the calendar (whose keys are unique per date).
+    """
     tables = gold_tables(spark, data_dir)
-    fact, dates = tables["fact_order"], tables["dim_date"]
-    joined = fact.join(dates, fact["order_date_sk"] == dates["date_sk"], "inner")
+    per_key = (
+        tables["fact_order"]
+        .where(F.col("order_date_sk").isNotNull())
+        .groupBy("order_date_sk")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("bigint").alias("revenue_cents"),
+        )
+    )
+    dates = tables["dim_date"].select("date_sk", "full_date", "is_weekend")
+    joined = per_key.join(dates, per_key["order_date_sk"] == dates["date_sk"], "inner")
     return joined.groupBy("full_date", "is_weekend").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).cast("bigint").alias("revenue_cents"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue_cents").cast("bigint").alias("revenue_cents"),
     )
 
 
@@ -179,17 +193,20 @@ def dim_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _relation_check(child: DataFrame, child_name: str, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows, NULL keys and orphan keys of one foreign key relation.
 
-    The parent side is its distinct keys, so the left join never multiplies
-    child rows; adaptive execution broadcasts it when it is small.
+    The child is first reduced to one row per key with its row count, and the
+    parent to its distinct keys, so the join sees each key once on both
+    sides and never multiplies rows; adaptive execution broadcasts whichever
+    side turns out small.
     """
+    per_key = child.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
     keys = parent.select(F.col(parent_key).alias("__parent_key")).distinct().withColumn("__found", F.lit(True))
-    joined = child.select(F.col(key).alias("__key")).join(
-        keys, F.col("__key") == F.col("__parent_key"), "left"
-    )
+    joined = per_key.join(keys, F.col("__key") == F.col("__parent_key"), "left")
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("__key").isNull()).alias("null_keys"),
-        F.count_if(F.col("__key").isNotNull() & F.col("__found").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.coalesce(
+            F.sum(F.when(F.col("__key").isNotNull() & F.col("__found").isNull(), F.col("__rows"))), F.lit(0)
+        ).cast("bigint").alias("orphan_rows"),
     ).select(F.lit(f"{child_name}.{key}").alias("relation"), "child_rows", "null_keys", "orphan_rows")
 
 

@@ -233,10 +233,10 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each known defect occurs in the raw feed (rows and share).
 
-    Repeated ids need a count per order id, so every defect is counted in the
-    same grouped aggregate: one scan and one shuffle of narrow per-id partial
-    counts (combined on the map side), then a single-row total that is
-    unpivoted into one row per defect.
+    Row defects are one global aggregate (no shuffle); repeated ids need a
+    count per order id, which shuffles only the id column after map-side
+    combining.  The two single-row results are stacked, folded into one row
+    and unpivoted into one row per defect.
     """
     feed = order_feed(spark, data_dir)
     od, sd = F.col("order_date"), F.col("shipping_date")
@@ -253,16 +253,19 @@ def bronze_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "cancelled_with_shipping": cancelled & sd.isNotNull(),
         "null_review_not_cancelled": F.col("review").isNull() & ~cancelled,
     }
-    per_id = feed.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(k) for k, c in defects.items()]
-    )
-    repeated = F.when(F.col("order_id").isNotNull() & (F.col("n") >= 2), F.col("n"))
-    totals = per_id.agg(
-        F.sum("n").alias("total"),
-        *[F.sum(k).alias(k) for k in defects],
-        F.sum(repeated).alias("repeated_order_id"),
+    row_counts = feed.agg(
+        F.count(F.lit(1)).alias("total"), *[F.count_if(c).alias(k) for k, c in defects.items()]
+    ).select("*", F.lit(None).cast("bigint").alias("repeated_order_id"))
+    per_id = feed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_id.agg(F.sum(F.when(F.col("n") >= 2, F.col("n"))).alias("repeated_order_id")).select(
+        F.lit(None).cast("bigint").alias("total"),
+        *[F.lit(None).cast("bigint").alias(k) for k in defects],
+        F.col("repeated_order_id").cast("bigint"),
     )
     names = list(defects) + ["repeated_order_id"]
+    totals = row_counts.unionByName(repeated).agg(
+        *[F.max(c).alias(c) for c in ["total"] + names]
+    )
     rows = F.inline(
         F.array(
             *[
