@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread an input that arrives in far fewer splits than the cluster has cores.
+
+    A table stored as one small file (one row group) is read by a single
+    task, which would then run every per-row expression before the first
+    shuffle alone.  Such an input is redistributed round-robin over the
+    default parallelism; a large table already has enough splits and is left
+    untouched, so this never adds a shuffle at scale.  Filters and column
+    pruning still reach the scan through the redistribution.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
     Parquet keeps declared types (zone-less timestamps stay TIMESTAMP_NTZ) and
     lets Spark push filters and column pruning into the scan.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), spark)

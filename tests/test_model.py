@@ -50,9 +50,7 @@ def test_star_on_edge_rows(spark):
 
 
 def test_fact_has_no_shuffle(spark, small_dir):
-    from lakeshore.sources.tables import read_table
-
-    fact = model.fact_order(read_table(spark, small_dir, "order_feed"))
+    fact = model.fact_order(spark.read.parquet(f"{small_dir}/order_feed.parquet"))
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
