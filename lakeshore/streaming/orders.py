@@ -36,7 +36,12 @@ _DAY_MICROS = 86_400_000_000
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 31) -> DataFrame:
-    """Stream the order feed files of a landing folder, oldest files first."""
+    """Stream the order feed files of a landing folder, oldest files first.
+
+    Files sit in the folder itself or in ``key=value`` sub-folders (for
+    example one per landing day); each trigger takes up to
+    ``files_per_batch`` new files.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -135,8 +140,10 @@ class SilverStream:
         the batch is taken away and their silver row after it is added, so the
         per-window sums over all batches always equal the sums over silver.
         """
-        touched = fresh.select("order_id").distinct()
-        copies = read_batches(spark, self.best, FEED_SCHEMA).join(touched, "order_id", "left_semi")
+        touched = fresh.select(F.col("order_id").alias("__touched")).distinct()
+        logged = read_batches(spark, self.best, FEED_SCHEMA)
+        # NULL ids are one order too, so the lookup is NULL-safe.
+        copies = logged.join(touched, logged["order_id"].eqNullSafe(touched["__touched"]), "left_semi")
         before = repair(best_copies(copies.where(F.col(BATCH) < batch_id).drop(BATCH)))
         after = repair(best_copies(copies.drop(BATCH)))
         signed = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1)))
