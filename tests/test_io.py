@@ -116,3 +116,15 @@ def test_read_partner_files_and_glob(spark, tmp_path):
         "landing/partner/batch=0001/orders-1.csv",
         "landing/partner/batch=0001/orders-2.csv",
     }
+
+
+def test_partner_lines_are_all_accounted_for(spark, sf_dir):
+    from lakeshore.jobs.ingest import ingest_partner_csv, partner_quarantine
+
+    lines = spark.read.parquet(f"{sf_dir}/csv_lines.parquet")
+    parsed = ingest_partner_csv(spark, sf_dir).count()
+    quarantined = partner_quarantine(spark, sf_dir)
+    headers = lines.where("line_no = 1").count()
+    blank = lines.where("line_no > 1 AND regexp_replace(line, '\\r$', '') = ''").count()
+    assert parsed + quarantined.count() + headers + blank == lines.count()
+    assert quarantined.where("reason IS NULL").count() == 0

@@ -84,3 +84,12 @@ def test_suite_has_nineteen_rules_and_failed_rows(spark):
     assert failed == {4, 7, 14}
     tagged = df.select("order_id", q.failed_rules(df, [r for r in order_rules() if r.rule_type != "unique"]).alias("f"))
     assert sorted(tuple(r["f"]) for r in tagged.collect()) == [(), (4,), (14,)]
+
+
+def test_row_rules_share_one_scan(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/order_feed.parquet")
+    row_rules = [r for r in order_rules() if r.rule_type != "unique"]
+    plan = q.validate(df, row_rules)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    full = q.validate(df, order_rules())._jdf.queryExecution().executedPlan().toString()
+    assert full.count("FileScan parquet") == 2
