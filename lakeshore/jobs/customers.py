@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.merge import apply_changes, scd2_history, valid_changes
+from lakeshore.operators.merge import apply_changes, valid_changes
+from lakeshore.plans.history import CustomerHistory
 from lakeshore.schema import CUSTOMER_ATTRIBUTES
 from lakeshore.session import job_output
 from lakeshore.sources.tables import read_table
@@ -44,12 +45,15 @@ def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer, from the master snapshot and the change feed."""
-    initial = read_table(spark, data_dir, "shoppers").select("customer_id", *CUSTOMER_ATTRIBUTES, "signed_up_at")
-    history = scd2_history(initial, applicable_changes(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES)
-    path = job_output(spark, data_dir, "customers", "history")
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Every version of every customer, merged from the snapshot and the change feed.
+
+    Only changes not applied by an earlier run are merged, and only the
+    customers they touch are recomputed; a rerun with nothing new gives the
+    same history.
+    """
+    snapshot = read_table(spark, data_dir, "shoppers").select("customer_id", *CUSTOMER_ATTRIBUTES, "signed_up_at")
+    history = CustomerHistory(job_output(spark, data_dir, "customers", "scd2"))
+    return history.merge(snapshot, applicable_changes(spark, data_dir))
 
 
 _CHANGES_SQL = """

@@ -90,3 +90,20 @@ def test_history_matches_replay(spark):
         result = {(r["customer_id"], r["version"]): (*[r[a] for a in ATTRS], r["valid_from"], r["valid_to"]) for r in got.collect()}
         assert result == _history(master, changes)
         assert all(r["is_current"] == (r["valid_to"] is None) for r in got.collect())
+
+
+def test_history_merges_in_parts_and_reruns_unchanged(spark, tmp_path):
+    from lakeshore.plans.history import CustomerHistory
+
+    master, changes = _random_feed(5)
+    valid, _ = valid_changes(spark.createDataFrame(changes, CHANGES))
+    initial = spark.createDataFrame(master, MASTER).drop("updated_at")
+    history = CustomerHistory(str(tmp_path / "history"))
+    # First the changes that landed early, then all of them: late changes with lower positions included.
+    early = valid.where("landed_at < TIMESTAMP_NTZ'2025-01-03 00:00:00'")
+    history.merge(initial, early)
+    merged = history.merge(initial, valid)
+    again = history.merge(initial, valid)
+    want = scd2_history(initial, valid, "customer_id", ATTRS)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
