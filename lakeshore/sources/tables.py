@@ -4,20 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Inputs up to this size may be redistributed when they arrive in too few splits.
+SPREAD_MAX_BYTES = 1 << 30
+#: Target input bytes per task when redistributing.
+SPREAD_BYTES_PER_TASK = 1 << 20
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread an input that arrives in far fewer splits than the cluster has cores.
+
+def _size_on_disk(spark: SparkSession, path: str) -> int:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jvm_path).getLength())
+
+
+def spread(df: DataFrame, spark: SparkSession, size_bytes: int) -> DataFrame:
+    """Redistribute a small input that arrives in far fewer splits than there are cores.
 
     A table stored as one small file (one row group) is read by a single
     task, which would then run every per-row expression before the first
-    shuffle alone.  Such an input is redistributed round-robin over the
-    default parallelism; a large table already has enough splits and is left
-    untouched, so this never adds a shuffle at scale.  Filters and column
-    pruning still reach the scan through the redistribution.
+    shuffle alone.  Inputs of at most 1 GiB with fewer than half as many
+    splits as cores are spread round-robin, about 1 MiB per task and never
+    more tasks than cores.  Larger inputs are never touched, so this adds no
+    shuffle at scale; filters and column pruning still reach the scan.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    target = min(cores, size_bytes // SPREAD_BYTES_PER_TASK)
+    if size_bytes <= SPREAD_MAX_BYTES and target >= 2 * df.rdd.getNumPartitions():
+        return df.repartition(int(target))
     return df
 
 
@@ -27,4 +39,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet keeps declared types (zone-less timestamps stay TIMESTAMP_NTZ) and
     lets Spark push filters and column pruning into the scan.
     """
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), spark)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return spread(spark.read.parquet(path), spark, _size_on_disk(spark, path))
