@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeshore import __version__
+
 WORKSPACE_CONF = "spark.lakeshore.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -78,7 +80,9 @@ def input_key(data_dir: str) -> str:
 def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Workspace folder for a job's outputs over the tables in ``data_dir``.
 
-    Outputs are kept apart per input folder: resumable state (commit logs,
-    stream checkpoints) must never be picked up by a run over other tables.
+    Outputs are kept apart per input folder and per library version:
+    resumable state (commit logs, stream checkpoints, merged history) must
+    never be picked up by a run over other tables or by code that would have
+    computed it differently.
     """
-    return workspace(spark, "runs", input_key(data_dir), *parts)
+    return workspace(spark, "runs", input_key(data_dir), f"v{__version__}", *parts)
