@@ -80,3 +80,49 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
         hours[start][2] += math.floor(r[4] * r[5] * 100 + 0.5) if r[5] is not None else 0
     got_hours = {r["window_start"]: [r["orders"], r["units"], r["revenue_cents"]] for r in stream.hourly_sales(spark).collect()}
     assert got_hours == dict(hours)
+
+
+def test_customer_stream_survives_restart_and_late_changes(spark, tmp_path):
+    from lakeshore.operators.merge import apply_changes, valid_changes
+    from lakeshore.schema import CUSTOMER_ATTRIBUTES
+    from lakeshore.streaming.customers import CHANGE_SCHEMA, CustomerMasterStream, read_change_landing
+    from tests.test_merge import MASTER, _random_feed, _replay
+
+    master, changes = _random_feed(11)
+    snapshot = spark.createDataFrame(master, MASTER)
+    landing = str(tmp_path / "changes")
+    os.makedirs(landing)
+    ordered = sorted(changes, key=lambda c: c[8])
+    parts = [ordered[i::3] for i in range(3)]
+    stream = CustomerMasterStream(str(tmp_path / "master"), snapshot)
+    for i, part in enumerate(parts):
+        path = os.path.join(landing, f"part={i}")
+        spark.createDataFrame(part, CHANGE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_600_000_000 + i * 100, 1_600_000_000 + i * 100))
+        if i == 1:
+            stream.run(read_change_landing(spark, landing, files_per_batch=1))
+    stream.run(read_change_landing(spark, landing, files_per_batch=1))
+    got = {r[0]: tuple(r[1:]) for r in stream.master(spark).collect()}
+    assert got == _replay(master, changes)
+    valid, _ = valid_changes(spark.createDataFrame(changes, CHANGE_SCHEMA))
+    batch = apply_changes(snapshot, valid, "customer_id", CUSTOMER_ATTRIBUTES)
+    assert got == {r[0]: tuple(r[1:]) for r in batch.collect()}
+
+
+def test_compaction_keeps_the_folded_table(spark, tmp_path):
+    from lakeshore.schema import FEED_SCHEMA
+    from lakeshore.streaming.batchlog import BATCH, compact, read_batches, write_batch
+    from lakeshore.streaming.orders import best_copies
+
+    rows = _rows()
+    for i, batch in enumerate(rows):
+        write_batch(best_copies(feed(spark, batch)), str(tmp_path / "log"), i)
+    write_batch(best_copies(feed(spark, rows[1])), str(tmp_path / "log"), 1)
+    before = best_copies(read_batches(spark, str(tmp_path / "log"), FEED_SCHEMA).drop(BATCH))
+    compact(spark, str(tmp_path / "log"), FEED_SCHEMA, lambda b: best_copies(b.drop(BATCH)), str(tmp_path / "compacted"))
+    after = best_copies(read_batches(spark, str(tmp_path / "compacted"), FEED_SCHEMA).drop(BATCH))
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert read_batches(spark, str(tmp_path / "log"), FEED_SCHEMA).count() == sum(
+        best_copies(feed(spark, b)).count() for b in rows
+    )
