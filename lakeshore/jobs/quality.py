@@ -81,7 +81,7 @@ def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checks(parts: Sequence[tuple[DataFrame, str, Sequence[q.Rule]]]) -> DataFrame:
+def _evaluate_tables(parts: Sequence[tuple[DataFrame, str, Sequence[q.Rule]]]) -> DataFrame:
     """Evaluate rule lists on several tables and stack the results."""
     results = [q.validate(df, list(rules), table_name=name) for df, name, rules in parts]
     out = results[0]
@@ -93,20 +93,20 @@ def _checks(parts: Sequence[tuple[DataFrame, str, Sequence[q.Rule]]]) -> DataFra
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence of every column of the order feed."""
     rules = [q.expect_not_null(c) for c in FEED_COLUMNS]
-    return _checks([(order_feed(spark, data_dir), "order_feed", rules)])
+    return _evaluate_tables([(order_feed(spark, data_dir), "order_feed", rules)])
 
 
 def expect_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping date and review absent on cancelled orders."""
     cond = f"status = '{CANCELLED}'"
     rules = [q.expect_null(c, row_condition=cond) for c in ("shipping_date", "review")]
-    return _checks([(order_feed(spark, data_dir), "order_feed", rules)])
+    return _evaluate_tables([(order_feed(spark, data_dir), "order_feed", rules)])
 
 
 def expect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer emails against the strict email pattern, in orders and the master."""
     rule = [q.expect_matches("customer_email", STRICT_EMAIL)]
-    return _checks(
+    return _evaluate_tables(
         [
             (order_feed(spark, data_dir), "order_feed", rule),
             (read_table(spark, data_dir, "shoppers"), "shoppers", rule),
@@ -117,7 +117,7 @@ def expect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def expect_not_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and cities without leading or trailing white space."""
     rules = [q.expect_not_matches(c, OUTER_WHITESPACE) for c in ("customer_name", "customer_city")]
-    return _checks(
+    return _evaluate_tables(
         [
             (order_feed(spark, data_dir), "order_feed", rules),
             (read_table(spark, data_dir, "shoppers"), "shoppers", rules),
@@ -132,12 +132,12 @@ def expect_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
         q.expect_in_set("payment_method", PAYMENT_METHODS),
         q.expect_in_set("customer_state", STATES),
     ]
-    return _checks([(order_feed(spark, data_dir), "order_feed", rules)])
+    return _evaluate_tables([(order_feed(spark, data_dir), "order_feed", rules)])
 
 
 def expect_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers that never repeat: order ids, customer ids and change positions."""
-    return _checks(
+    return _evaluate_tables(
         [
             (order_feed(spark, data_dir), "order_feed", [q.expect_unique("order_id")]),
             (read_table(spark, data_dir, "shoppers"), "shoppers", [q.expect_unique("customer_id")]),
@@ -152,7 +152,7 @@ def expect_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inclusive lower bounds on quantities and prices."""
-    return _checks(
+    return _evaluate_tables(
         [
             (
                 order_feed(spark, data_dir),
@@ -169,7 +169,7 @@ def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timestamp strictly later than another wherever the later one is present."""
-    return _checks(
+    return _evaluate_tables(
         [
             (
                 order_feed(spark, data_dir),
@@ -194,14 +194,14 @@ def rule_where(spark: SparkSession, data_dir: str) -> DataFrame:
     upserts = "op IN ('I', 'U')"
     rules = [q.rule_where(q.expect_null(c), deletes) for c in ("customer_name", "customer_email", "customer_state")]
     rules += [q.rule_where(q.expect_not_null(c), upserts) for c in ("customer_name", "customer_email")]
-    return _checks([(read_table(spark, data_dir, "shopper_updates"), "shopper_updates", rules)])
+    return _evaluate_tables([(read_table(spark, data_dir, "shopper_updates"), "shopper_updates", rules)])
 
 
 def rule_mostly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict email rule at several pass thresholds."""
     base = q.expect_matches("customer_email", STRICT_EMAIL)
     rules = [q.rule_mostly(base, m) for m in (0.9, 0.98, 0.99, 0.999)]
-    return _checks([(order_feed(spark, data_dir), "order_feed", rules)])
+    return _evaluate_tables([(order_feed(spark, data_dir), "order_feed", rules)])
 
 
 def validate_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
