@@ -158,3 +158,10 @@ def test_swap_never_fills_null(spark):
         (None, d(2025, 1, 2)),
         (d(2025, 1, 5), d(2025, 1, 5)),
     ]
+
+
+def test_cleaning_runs_without_python_evaluation(spark, small_dir):
+    df = clean_orders(spark.read.parquet(f"{small_dir}/order_feed.parquet"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan

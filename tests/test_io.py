@@ -128,3 +128,14 @@ def test_partner_lines_are_all_accounted_for(spark, sf_dir):
     blank = lines.where("line_no > 1 AND regexp_replace(line, '\\r$', '') = ''").count()
     assert parsed + quarantined.count() + headers + blank == lines.count()
     assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_read_csv_inferred(spark, tmp_path):
+    from lakeshore.sources.csv import read_csv_inferred
+
+    df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "")], "id int, price double, name string")
+    write_csv(df, str(tmp_path / "inferred"))
+    back = read_csv_inferred(spark, str(tmp_path / "inferred"))
+    types = dict(back.dtypes)
+    assert types["id"] == "int" and types["price"] == "double" and types["name"] == "string"
+    assert sorted(back.collect(), key=lambda r: r["id"]) == [(1, 2.5, "a"), (2, None, "")]
