@@ -10,7 +10,8 @@ key:
   insert or update after that delete — aggregates that combine on the map
   side, so a key with a third of all changes does not overload one task;
 * the history needs the order of a key's changes (a version opens when the
-  image changes), so it uses running windows per key.
+  image changes), a prefix scan per key that is split into ranges of change
+  positions so no window ever holds one key's whole history.
 
 :func:`merge_by_key` replaces the rows of the keys a batch touched and keeps
 all others, which is how both tables are maintained batch by batch.
@@ -85,6 +86,9 @@ def apply_changes(
     return out
 
 
+_FIRST = -(1 << 62)
+
+
 def scd2_history(
     initial: DataFrame,
     changes: DataFrame,
@@ -94,6 +98,7 @@ def scd2_history(
     seq: str = "change_seq",
     op: str = "op",
     at: str = "changed_at",
+    chunk: int = 1 << 20,
 ) -> DataFrame:
     """Type-2 history: one row per version of each key.
 
@@ -102,44 +107,84 @@ def scd2_history(
     finds no open version, opens a version at its change time; a version
     closes when the next one opens or at a D.  A D without an open version
     does nothing.  Versions are numbered 1, 2, ... per key.
+
+    Whether a change opens a version depends on everything before it, a
+    prefix scan per key.  So that a key with a huge number of changes never
+    lands whole on one task, its changes are cut into ranges of ``chunk``
+    positions: each range is summarised (last delete, last image, first
+    boundary, versions opened), the few summaries of a key are scanned in
+    order to give each range what came before it, and every range is then
+    finished on its own.  Windows only ever see one range of one key, or the
+    summaries of one key.
     """
+    image = F.struct(*[F.col(a) for a in attributes])
     start = initial.select(
-        key,
-        *attributes,
-        F.lit("I").alias("__op"),
-        F.col(valid_from).alias("__at"),
-        F.lit(None).cast("bigint").alias("__seq"),
-        F.lit(0).alias("__rank"),
+        key, *attributes, F.lit("I").alias("__op"), F.col(valid_from).alias("__at"),
+        F.lit(_FIRST).cast("bigint").alias("__o"),
     )
     events = start.unionByName(
-        changes.select(
-            key, *attributes, F.col(op).alias("__op"), F.col(at).alias("__at"),
-            F.col(seq).cast("bigint").alias("__seq"), F.lit(1).alias("__rank"),
-        )
-    )
-    order = Window.partitionBy(key).orderBy("__rank", "__seq")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+        changes.select(key, *attributes, F.col(op).alias("__op"), F.col(at).alias("__at"),
+                       F.col(seq).cast("bigint").alias("__o"))
+    ).withColumn("__chunk", F.when(F.col("__o") == _FIRST, F.lit(-1)).otherwise(
+        F.floor(F.col("__o") / F.lit(chunk))).cast("bigint"))
     is_delete = F.col("__op") == F.lit("D")
-    pos = F.row_number().over(order)
-    events = events.withColumn("__pos", pos)
-    image = F.struct(*[F.col(a) for a in attributes])
-    last_delete = F.max(F.when(is_delete, F.col("__pos"))).over(before)
-    last_upsert = F.max_by(F.struct(F.col("__pos").alias("p"), image.alias("img")),
-                           F.when(~is_delete, F.col("__pos"))).over(before)
-    flagged = events.withColumn("__last_delete", last_delete).withColumn("__last_upsert", last_upsert)
-    open_before = F.col("__last_upsert").isNotNull() & F.col("__last_upsert")["p"].isNotNull() & (
-        F.col("__last_delete").isNull() | (F.col("__last_upsert")["p"] > F.col("__last_delete"))
+    upsert = F.struct(F.col("__o").alias("o"), image.alias("img"))
+    ranges = [key, "__chunk"]
+
+    # 1. Summary per range, then what every range inherits from earlier ranges.
+    summary = events.groupBy(*ranges).agg(
+        F.max(F.when(is_delete, F.col("__o"))).alias("__d"),
+        F.max_by(F.when(~is_delete, upsert), F.when(~is_delete, F.col("__o"))).alias("__u"),
     )
-    same_image = F.coalesce(F.col("__last_upsert")["img"].eqNullSafe(image), F.lit(False))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *ranges,
+        F.max("__d").over(earlier).alias("__carry_d"),
+        F.max_by(F.col("__u"), F.col("__u")["o"]).over(earlier).alias("__carry_u"),
+    )
+
+    # 2. Within each range: the last delete and the last image before each change.
+    within = Window.partitionBy(*ranges).orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = events.join(carry, ranges, "inner").select(
+        "*",
+        F.max(F.when(is_delete, F.col("__o"))).over(within).alias("__in_d"),
+        F.max_by(F.when(~is_delete, upsert), F.when(~is_delete, F.col("__o"))).over(within).alias("__in_u"),
+    )
+    last_d = F.greatest(F.col("__carry_d"), F.col("__in_d"))
+    last_u = F.when(F.col("__in_u").isNotNull(), F.col("__in_u")).otherwise(F.col("__carry_u"))
+    flagged = flagged.withColumn("__last_d", last_d).withColumn("__last_u", last_u)
+    open_before = F.col("__last_u").isNotNull() & (
+        F.col("__last_d").isNull() | (F.col("__last_u")["o"] > F.col("__last_d"))
+    )
+    same_image = F.coalesce(F.col("__last_u")["img"].eqNullSafe(image), F.lit(False))
     opens = ~is_delete & (~open_before | ~same_image)
     closes = is_delete & open_before
-    boundaries = flagged.withColumn("__opens", opens).where(opens | closes)
-    next_at = F.lead("__at").over(Window.partitionBy(key).orderBy("__pos"))
-    versions = boundaries.withColumn("valid_to", next_at).where(F.col("__opens"))
-    number = F.row_number().over(Window.partitionBy(key).orderBy("__pos"))
+    bounds = flagged.withColumn("__opens", opens).where(opens | closes).select(
+        key, *attributes, "__at", "__o", "__chunk", "__opens"
+    )
+
+    # 3. Each boundary ends at the next one: inside its range, or the first of a later range.
+    per_range = bounds.groupBy(*ranges).agg(
+        F.min_by("__at", "__o").alias("__first_at"),
+        F.count_if(F.col("__opens")).alias("__opened"),
+    )
+    later = Window.partitionBy(key).orderBy("__chunk").rowsBetween(1, Window.unboundedFollowing)
+    before = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    links = per_range.select(
+        *ranges,
+        F.first("__first_at", ignorenulls=True).over(later).alias("__next_at"),
+        F.coalesce(F.sum("__opened").over(before), F.lit(0)).alias("__opened_before"),
+    )
+    in_range = Window.partitionBy(*ranges).orderBy("__o")
+    versions = (
+        bounds.join(links, ranges, "inner")
+        .withColumn("valid_to", F.coalesce(F.lead("__at").over(in_range), F.col("__next_at")))
+        .where(F.col("__opens"))
+        .withColumn("version", F.col("__opened_before") + F.row_number().over(in_range))
+    )
     return versions.select(
         key,
-        number.cast("int").alias("version"),
+        F.col("version").cast("int").alias("version"),
         *attributes,
         F.col("__at").alias("valid_from"),
         "valid_to",

@@ -82,11 +82,11 @@ def test_apply_changes_matches_replay(spark):
 
 
 def test_history_matches_replay(spark):
-    for seed in range(3):
+    for seed, chunk in ((0, 1 << 20), (1, 7), (2, 1)):
         master, changes = _random_feed(seed)
         valid, _ = valid_changes(spark.createDataFrame(changes, CHANGES))
         initial = spark.createDataFrame(master, MASTER).drop("updated_at")
-        got = scd2_history(initial, valid, "customer_id", ATTRS)
+        got = scd2_history(initial, valid, "customer_id", ATTRS, chunk=chunk)
         result = {(r["customer_id"], r["version"]): (*[r[a] for a in ATTRS], r["valid_from"], r["valid_to"]) for r in got.collect()}
         assert result == _history(master, changes)
         assert all(r["is_current"] == (r["valid_to"] is None) for r in got.collect())
