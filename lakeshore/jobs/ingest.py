@@ -13,7 +13,7 @@ from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from lakeshore.session import job_output
 from lakeshore.sources.csv import publish_csv, read_csv, write_csv
 from lakeshore.sources import parquet as parquet_sink
-from lakeshore.sources.partner import parse_csv_lines, parsed_orders
+from lakeshore.sources.partner import parse_csv_lines, parsed_orders, quarantined_lines
 from lakeshore.sources.tables import read_table
 
 
@@ -39,12 +39,7 @@ def ingest_partner_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = classify_partner_lines(spark, data_dir)
     bronze_path = job_output(spark, data_dir, "partner", "bronze")
     parsed_orders(classified).write.mode("overwrite").parquet(bronze_path)
-    (
-        classified.where(F.col("kind") == "quarantined")
-        .select("file_path", "line_no", "line", "reason")
-        .write.mode("overwrite")
-        .parquet(job_output(spark, data_dir, "partner", "quarantine"))
-    )
+    quarantined_lines(classified).write.mode("overwrite").parquet(job_output(spark, data_dir, "partner", "quarantine"))
     return spark.read.parquet(bronze_path)
 
 

@@ -390,7 +390,6 @@ def _with_silver(sql: str) -> str:
 
 
 _SILVER_RESULTS = _results_sql(_order_suite_sql("silver"), SUITE_COLUMNS)
-_RAW_RESULTS = VALIDATE_BRONZE_ORDERS_SQL
 
 #: The order suite on silver rows (DuckDB).
 VALIDATE_SILVER_ORDERS_SQL = _with_silver(_SILVER_RESULTS)

@@ -63,10 +63,3 @@ MASTER_SCHEMA = T.StructType(
     ]
 )
 
-
-def type_of(column: str) -> T.DataType:
-    """Declared type of an order or landing column."""
-    for name, dtype in ORDER_FIELDS + LANDING_FIELDS:
-        if name == column:
-            return dtype
-    raise KeyError(column)

@@ -37,8 +37,6 @@ _INTEGER_RE = "^[+-]?[0-9]+$"
 _DECIMAL_RE = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _TIMESTAMP_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-LINE_KINDS = ("parsed", "quarantined", "header", "blank")
-
 
 def parse_field(text: Column, dtype: T.DataType) -> Column:
     """Typed value of a CSV field, NULL when it does not parse.
