@@ -5,7 +5,9 @@ Two Spark CSV defaults damage dirty text: the writer trims outer white space
 NULL.  Writers here keep white space and quote empty strings; readers keep
 white space, read a quoted empty string as ``''`` and an empty field as NULL,
 and use ``"`` as the escape so quotes are doubled on disk as in RFC 4180.
-Schemas are declared, so no read pays for an inference pass.
+Schemas are declared, so no read pays for an inference pass.  Readers accept
+newlines inside quoted values, which makes each file one read task; writers
+therefore cap the rows per part file so reads stay parallel at any size.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_WRITE_FORMAT,
     "timestampFormat": TIMESTAMP_WRITE_FORMAT,
     "lineSep": "\n",
+    # Bounded part files: readers parse quoted newlines (multiLine), which reads each file in one task.
+    "maxRecordsPerFile": "2000000",
 }
 
 READ_OPTIONS = {
