@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshore.llm import license_scan, near_dup, rule_forest
+from lakeshore.llm import bpe, html_text, license_scan, near_dup, rule_forest, warc
+from lakeshore.llm.storage import new_folder
 from lakeshore.sources.tables import read_table
 
 
@@ -26,3 +30,32 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC, normalise the archives and report what they hold."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
+    warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records")
+    return warc.read_archives(spark, f"{folder}/records").drop("payload", "url")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer_file), tokenizer_file)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
