@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, html_text, license_scan, near_dup, rule_forest, warc
+from lakeshore.llm import (
+    bpe,
+    cotraining,
+    html_text,
+    license_scan,
+    mixing,
+    near_dup,
+    personal_data,
+    rule_forest,
+    warc,
+)
 from lakeshore.llm.storage import new_folder
 from lakeshore.sources.tables import read_table
 
@@ -59,3 +69,25 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *(personal_data.count_kind("base_spans", kind).alias(f"n_{kind}") for kind in personal_data.RULES),
+        F.sha2(personal_data.span_list(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to keep."""
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "good")
+    return cotraining.score_quality(read_table(spark, data_dir, "documents"), labels, cotraining.CoTraining())
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass and block of every use of a document in the mix of sources."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, mixing.Mix()).select("doc_id", "source", "mix_pass", "mix_block")
