@@ -51,7 +51,7 @@ class Likeness:
     shingle_words: int = 5
     percent: int = 80
     band_rows: int = 5
-    low_bits: int = 2
+    low_bits: int = 4
     miss: float = 1e-6
 
     @property
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, like: Likeness, id_column: str = "doc_id",
     centres = rows.groupBy("band").agg(F.min("set_key").alias("centre"), F.count("*").alias("members")).where("members > 1")
     shared = stored(rows.join(centres.drop("members"), "band"), "bands")
 
-    measured = classes.select("set_key", F.struct(F.col("n_shingles").alias("n"), "bits").alias("measures"))
+    measured = classes.select("set_key", F.struct(F.col("n_shingles").alias("n"), "bits", "bands").alias("measures"))
     spokes = shared.where("set_key != centre").select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     near = (
         spokes.join(measured.select(F.col("set_key").alias("a"), F.col("measures").alias("left")), "a")
@@ -229,14 +229,15 @@ def near_duplicates(docs: DataFrame, like: Likeness, id_column: str = "doc_id",
     members = stored(members.select("band", "part", "set_key", "measures", (F.col("part") != F.col("main")).alias("outside")), "members")
     left = members.where("outside").select("band", F.col("part").alias("part_a"), F.col("set_key").alias("a"), F.col("measures").alias("left"))
     right = members.select("band", F.col("part").alias("part_b"), F.col("set_key").alias("b"), F.col("measures").alias("right"), "outside")
-    rest = (
-        left.join(right, "band")
-        .where((F.col("part_a") != F.col("part_b")) & (~F.col("outside") | (F.col("a") < F.col("b"))) & _may_be_alike(like))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(stored(rest, "pairs"), source, sketches, like)
-    labels = stored(link_components(links.unionByName(more), "a", "b"), "labels")
+    # Classes that share several band values are paired at the first of them only.
+    first_shared = F.array_intersect("left.bands", "right.bands")[0] == F.col("band")
+    apart = (F.col("part_a") != F.col("part_b")) & (~F.col("outside") | (F.col("a") < F.col("b")))
+    rest = stored(left.join(right, "band").where(apart & _may_be_alike(like) & first_shared).select("a", "b", "part_a", "part_b"), "pairs")
+    more = _confirmed(rest.select("a", "b"), source, sketches, like).join(rest, ["a", "b"])
+    # Only whole parts are joined now, so the links within them need no second reading.
+    joined = stored(link_components(more, "part_a", "part_b"), "joined").select(F.col("node").alias("label"), F.col("label").alias("whole"))
+    singles = joined.select(F.col("label").alias("node"), "label").join(labels, "node", "left_anti")
+    labels = labels.unionByName(singles).join(joined, "label", "left").select("node", F.coalesce("whole", "label").alias("label"))
 
     placed = sketches.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "id", "n_shingles", F.coalesce("label", "set_key").alias("part")
