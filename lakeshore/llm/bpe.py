@@ -12,9 +12,10 @@ with the merge that ended each; a step is closed when two edge pieces that
 stood at the same time have a merge of their own.  Steps are looked up in a
 table that fills as they are first taken.
 
-Encoding reads a word once.  Each prefix has one encoding, whose last token is
-the only one that the automaton can reach from an earlier prefix.  Decoding
-emits the bytes of each token's arc.
+A word has one encoding, so the first way through the automaton that reads all
+of it is the right one.  Encoding tries long tokens first and steps back where
+it gets stuck, never twice to the same position.  Decoding emits the bytes of
+each token's arc.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose encodings a Python worker keeps at a time.
-MOST_KEPT_WORDS = 400_000
+#: Words whose encodings a Python worker keeps from one text to the next.
+MOST_KEPT_WORDS = 800_000
 _NEVER = 1 << 60
 
 
@@ -68,11 +69,11 @@ class TokenAutomaton:
         for rank, pair in enumerate(model["merges"]):
             self._add_gadget(rank, *(bytes_of(t) for t in (pair if isinstance(pair, list) else pair.split(" "))))
         self._steps: dict[tuple[int, int], bool] = {}
-        self._lengths: dict[bytes, list[int]] = {}
+        lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
-            self._lengths.setdefault(token[-2:], []).append(len(token))
-        self._lengths = {tail: sorted({1, *found}, reverse=True) for tail, found in self._lengths.items()}
-        self._known: dict[str, array] = {}
+            lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self._lengths = {head: tuple(sorted(found, reverse=True)) for head, found in lengths.items()}
+        self._known = _Encodings(self)
 
     def _add_gadget(self, rank: int, u: bytes, v: bytes) -> None:
         first, second, joined = self.ids[u], self.ids[v], self.ids[u + v]
@@ -106,51 +107,62 @@ class TokenAutomaton:
     def encode_word(self, word: bytes) -> array:
         """Token ids of one pre-split word."""
         ids, lengths, steps = self.ids, self._lengths, self._steps
-        last = [-1] * (len(word) + 1)
-        size = [0] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for length in lengths.get(word[max(end - 2, 0) : end], (1,)):
-                start = end - length
-                token = ids.get(word[start:end]) if start >= 0 else None
+        found, ends, untried = array("i"), [0], [iter(lengths.get(word[:3], (2, 1)))]
+        closed = set()  # positions from which the rest of the word can't be encoded
+        while ends[-1] < len(word):
+            start = ends[-1]
+            for length in untried[-1]:
+                end = start + length
+                token = ids.get(word[start:end]) if end <= len(word) and end not in closed else None
                 if token is None:
                     continue
-                if start:
-                    is_open = steps.get((last[start], token))
+                if found:
+                    is_open = steps.get((found[-1], token))
                     if is_open is None:
-                        is_open = self.may_follow(last[start], token)
+                        is_open = self.may_follow(found[-1], token)
                     if not is_open:
                         continue
-                last[end], size[end] = token, length
+                found.append(token)
+                ends.append(end)
+                untried.append(iter(lengths.get(word[end : end + 3], (2, 1))))
                 break
-        found, end = array("i"), len(word)
-        while end:
-            found.append(last[end])
-            end -= size[end]
-        found.reverse()
+            else:
+                closed.add(start)
+                found.pop()
+                ends.pop()
+                untried.pop()
         return found
 
-    def encode(self, text: str) -> array:
-        """Token ids of a whole text; special tokens written out in it are recognised."""
-        ids, known = array("i"), self._known
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text as 32-bit integers; special tokens written out in it are recognised."""
         parts = self._split_special.split(text) if self._split_special else [text]
+        found = []
         for part in parts:
             if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for word in self._split.findall(part):
-                found = known.get(word)
-                if found is None:
-                    if len(known) >= MOST_KEPT_WORDS:
-                        known.clear()
-                    found = known[word] = self.encode_word(word.encode())
-                ids.extend(found)
-        return ids
+                found.append(array("i", [self.special[part]]).tobytes())
+            else:
+                found.extend(map(self._known.__getitem__, self._split.findall(part)))
+        if len(self._known) > MOST_KEPT_WORDS:
+            self._known.clear()
+        return b"".join(found)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.labels.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+class _Encodings(dict):
+    """Token ids by word, worked out when a word is first asked for."""
+
+    def __init__(self, automaton: TokenAutomaton):
+        super().__init__()
+        self._automaton = automaton
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._automaton.encode_word(word.encode()).tobytes()
+        return found
+
+
 @functools.lru_cache(maxsize=2)
 def _compiled(definition: bytes) -> TokenAutomaton:
     return TokenAutomaton(definition)
@@ -169,11 +181,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _compiled(definition)
         for batch in batches:
-            flat, ends = array("i"), [0]
-            for value in batch.column(text):
-                flat.extend(automaton.encode(value.as_py() or ""))
-                ends.append(len(flat))
-            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+            encoded = [automaton.encode(value.as_py() or "") for value in batch.column(text)]
+            ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
+            found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), found], [*kept, ids])
 
     return docs.mapInArrow(run, docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema)
