@@ -31,7 +31,7 @@ def row_fingerprint(*cols: Column) -> Column:
 def uniform_int(u: Column, low: int, high_exclusive: int) -> Column:
     """Integer drawn uniformly from [low, high_exclusive) by the draw ``u``."""
     span = high_exclusive - low
-    return (F.lit(low) + F.floor(u * F.lit(span))).cast("int")
+    return (F.lit(low) + F.floor(u * F.lit(span))).cast("int" if high_exclusive <= 1 << 31 else "bigint")
 
 
 def uniform_choice(u: Column, values: Sequence) -> Column:

@@ -18,7 +18,7 @@ from lakeshore.functions.keys import surrogate_key as surrogate_key_expr
 from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, order_feed, silver_orders
 from lakeshore.operators import model
 from lakeshore.plans.lakehouse import gold_profile, run_lakehouse, write_gold
-from lakeshore.session import job_output
+from lakeshore.session import job_output, run_output
 from lakeshore.sources.parquet import read_parquet_tables
 
 
@@ -28,7 +28,7 @@ def cents(amount) -> F.Column:
 
 
 def _gold_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    path = job_output(spark, data_dir, "gold", name)
+    path = run_output(spark, data_dir, "gold", name)
     build(silver_orders(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -70,13 +70,13 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Clean the feed, write silver, build and write all seven star tables, read them back."""
-    paths = write_gold(silver_orders(spark, data_dir), job_output(spark, data_dir, "gold"))
+    paths = write_gold(silver_orders(spark, data_dir), run_output(spark, data_dir, "gold"))
     return read_parquet_tables(spark, paths)
 
 
 def build_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven-table star; one row per table with row count and distinct keys."""
-    paths = write_gold(silver_orders(spark, data_dir), job_output(spark, data_dir, "gold"))
+    paths = write_gold(silver_orders(spark, data_dir), run_output(spark, data_dir, "gold"))
     return gold_profile(spark, paths)
 
 

@@ -19,7 +19,7 @@ from lakeshore.operators import quality as q
 from lakeshore.plans.lakehouse import store_validation
 from lakeshore.plans.orders import CANCELLED, PAYMENT_METHODS, STATES, STATUSES, customer_rules, order_rules
 from lakeshore.schema import FEED_COLUMNS
-from lakeshore.session import job_output
+from lakeshore.session import job_output, run_output
 from lakeshore.sources.tables import read_table
 
 SUITE_COLUMNS = [
@@ -212,22 +212,17 @@ def validate_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows breaking at least one row-level rule, with the rules they break.
 
-    Accepted and quarantined rows are written as two tables from one pass:
-    each row gets its failed-rule list once and is routed by whether the list
-    is empty.  Returns the quarantined rows as written.
+    Accepted and quarantined rows are written as two tables: a row is accepted
+    if the list of rules that it breaks is empty.  Returns the quarantined rows as written.
     """
     feed = order_feed(spark, data_dir)
     rules = [r for r in order_rules() if r.rule_type != "unique"]
     tagged = feed.withColumn("failed_rules", q.failed_rules(feed, rules))
-    root = job_output(spark, data_dir, "quarantine", "orders")
-    (
-        tagged.withColumn("accepted", F.size("failed_rules") == 0)
-        .write.mode("overwrite")
-        .partitionBy("accepted")
-        .parquet(root)
-    )
-    quarantined = spark.read.parquet(root).where(~F.col("accepted"))
-    return quarantined.select(*FEED_COLUMNS, "failed_rules")
+    root = run_output(spark, data_dir, "quarantine")
+    tagged.where(F.size("failed_rules") == 0).select(*FEED_COLUMNS).write.parquet(f"{root}/accepted")
+    quarantined = tagged.where(F.size("failed_rules") > 0).select(*FEED_COLUMNS, "failed_rules")
+    quarantined.write.parquet(f"{root}/quarantined")
+    return spark.read.schema(quarantined.schema).parquet(f"{root}/quarantined")
 
 
 def bronze_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:

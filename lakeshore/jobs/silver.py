@@ -18,8 +18,7 @@ from lakeshore.functions.text import null_unless_matches as null_unless_matches_
 from lakeshore.operators import clean
 from lakeshore.plans import orders
 from lakeshore.plans.lakehouse import write_silver
-from lakeshore.session import job_output
-from lakeshore.sources.csv import read_orders_csv
+from lakeshore.session import run_output
 from lakeshore.sources.tables import read_table
 
 LATE_AFTER_DAYS = 30
@@ -29,16 +28,16 @@ def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_feed")
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the feed, write silver as headed CSV and read back what was written."""
-    path = job_output(spark, data_dir, "silver", "orders")
-    write_silver(order_feed(spark, data_dir), path, job_output(spark, data_dir, "silver", "_audit"))
-    return read_orders_csv(spark, path)
+def silver_orders(spark: SparkSession, data_dir: str, with_csv: bool = False) -> DataFrame:
+    """Clean the feed, write silver as Parquet to a folder of this run and read it back."""
+    folder = run_output(spark, data_dir, "silver")
+    write_silver(order_feed(spark, data_dir), f"{folder}/orders", f"{folder}/_audit", f"{folder}/orders_csv" if with_csv else None)
+    return spark.read.parquet(f"{folder}/orders")
 
 
 def clean_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated, repaired silver order rows, written as CSV with an audit beside them."""
-    return silver_orders(spark, data_dir)
+    """Deduplicated, repaired silver order rows, written as Parquet with a CSV copy and an audit beside them."""
+    return silver_orders(spark, data_dir, with_csv=True)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,30 +7,28 @@ is fine), and imputed prices follow the current product means.
 
 Choosing a copy is a minimum under a total order, so it merges: the best
 copy over days 1..d is the best of each day's best copies.  Each landing day
-therefore writes only its own best copies (one row per order and day), and a
-commit log records the days in order.  The silver table as of
-any committed day is the minimum per order over the partitions up to that
-day, imputed and repaired exactly as the batch cleaning does — so it never
-holds an order twice.  A restart reads the commit log and resumes after the
-last committed day.
-
-Days are written in chunks, one Spark job and one folder per chunk
-(``chunk=<first day>``, replaced whole if the chunk is rerun), and committed
-in day order once their chunk is safely written.
+therefore writes its own best copies (one row per order) to a folder of its
+own, whose completion is the day's commit.  The silver table as of a day is the
+cleaning of the copies up to that day, so it never holds an order twice.
+
+With its copies a day keeps the number and a digest of the rows that it was
+merged from.  A run merges the days whose rows differ from that: days that were
+never finished, new ones, and committed ones for which more rows have landed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.plans.orders import finish_silver, stage_deduped
+from lakeshore.plans.orders import clean_orders, dedupe_orders
 from lakeshore.schema import FEED_SCHEMA
-from lakeshore.streaming.orders import best_copies
 
-DAY = "day"
-DAYS_PER_CHUNK = 92
+_STATE = [T.StructField("day", T.DateType()), T.StructField("day_rows", T.LongType()), T.StructField("day_digest", T.DecimalType(38, 0))]
+COPIES_SCHEMA = T.StructType(FEED_SCHEMA.fields + _STATE)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,57 +36,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def _landed_on(day: dt.date) -> Column:
+    """Rows of a landing day, as a range that prunes the scan of a feed stored in landing order."""
+    start = dt.datetime.combine(day, dt.time())
+    return (F.col("landed_at") >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col("landed_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+    )
+
+
 class IncrementalSilver:
-    """A silver table merged by landing day, with a commit log."""
+    """A silver table merged by landing day; every day is a commit."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.copies = f"{self.root}/best_copies"
-        self.commits = f"{self.root}/_commits"
 
-    def committed_days(self, spark: SparkSession) -> DataFrame:
-        """Committed landing days, one row each."""
-        if not _exists(spark, self.commits):
-            return spark.createDataFrame([], "day date")
-        return spark.read.parquet(self.commits).select(DAY).distinct()
+    def _folder(self, day: dt.date) -> str:
+        return f"{self.root}/day-{day:%Y%m%d}"
+
+    def copies(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
+        """Best copies of those ``days`` that are committed."""
+        folders = [f for f in map(self._folder, days) if _exists(spark, f"{f}/_SUCCESS")]
+        if not folders:
+            return spark.createDataFrame([], COPIES_SCHEMA)
+        return spark.read.schema(COPIES_SCHEMA).parquet(*folders)
 
-    def last_committed(self, spark: SparkSession):
-        """The last committed landing day, or None."""
-        return self.committed_days(spark).agg(F.max(DAY)).first()[0]
+    def merge_days(self, feed: DataFrame) -> list[dt.date]:
+        """Merge, in date order, every landing day whose rows aren't all in the table yet; return those days.
 
-    def merge_days(self, feed: DataFrame) -> None:
-        """Merge every landing day after the last committed one, in day order."""
+        The calendar of days is small: one row per day reaches the driver.
+        """
         spark = feed.sparkSession
-        landed = feed.withColumn(DAY, F.to_date(F.col("landed_at")))
-        last = self.last_committed(spark)
-        if last is not None:
-            landed = landed.where(F.col(DAY) > F.lit(last))
-        # The calendar of pending days is small (one row per day), not data.
-        days = [r[0] for r in landed.select(DAY).distinct().orderBy(DAY).collect()]
-        for start in range(0, len(days), DAYS_PER_CHUNK):
-            chunk = days[start : start + DAYS_PER_CHUNK]
-            rows = landed.where(F.col(DAY).isin(chunk))
-            best = best_copies(rows, keys=("order_id", DAY))
-            best.write.mode("overwrite").parquet(f"{self.copies}/chunk={chunk[0]:%Y%m%d}")
-            self._commit(spark, chunk)
-
-    def _commit(self, spark: SparkSession, days: list) -> None:
-        """Record ``days`` as committed (one small append per chunk, in day order)."""
-        rows = spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(DAY, T.DateType())]))
-        rows.coalesce(1).write.mode("append").parquet(self.commits)
-
-    def deduped(self, spark: SparkSession, as_of=None) -> DataFrame:
-        """Best copy per order over committed days (up to ``as_of`` if given)."""
-        schema = T.StructType(FEED_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
-        if not _exists(spark, self.copies):
-            return spark.createDataFrame([], FEED_SCHEMA)
-        copies = spark.read.schema(schema).parquet(self.copies).select(*schema.fieldNames())
-        committed = self.committed_days(spark)
-        copies = copies.join(F.broadcast(committed), DAY, "left_semi") if as_of is None else copies.where(
-            F.col(DAY) <= F.lit(as_of)
-        )
-        return best_copies(copies.drop(DAY))
-
-    def silver(self, spark: SparkSession, as_of=None) -> DataFrame:
-        """The silver table as of the last committed day (or ``as_of``)."""
-        return finish_silver(stage_deduped(self.deduped(spark, as_of)))
+        digest = F.sum(F.xxhash64(*FEED_SCHEMA.fieldNames()).cast("decimal(38,0)"))
+        landed = feed.where("landed_at IS NOT NULL").groupBy(F.to_date("landed_at").alias("day"))
+        found = sorted(tuple(r) for r in landed.agg(F.count("*"), digest).collect())
+        known = self.copies(spark, [day for day, _, _ in found]).select("day", "day_rows", "day_digest").distinct()
+        merged = {tuple(r) for r in known.collect()}
+        pending = [state for state in found if state not in merged]
+        for day, rows, total in pending:
+            best = dedupe_orders(feed.where(_landed_on(day))).select(*FEED_SCHEMA.fieldNames())
+            state = {"day": F.lit(day), "day_rows": F.lit(rows).cast("long"), "day_digest": F.lit(total).cast("decimal(38,0)")}
+            best.withColumns(state).write.mode("overwrite").parquet(self._folder(day))
+        return [day for day, _, _ in pending]
+
+    def silver(self, feed: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+        """The silver table over the committed landing days of ``feed``, up to ``as_of`` if given."""
+        days = [r[0] for r in feed.where("landed_at IS NOT NULL").select(F.to_date("landed_at")).distinct().collect()]
+        return clean_orders(self.copies(feed.sparkSession, [d for d in days if as_of is None or d <= as_of]))

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from lakeshore.operators.model import STAR_KEYS, build_star, table_profile
 from lakeshore.operators.quality import Rule, validate
 from lakeshore.plans.orders import AUDIT_COLUMNS, audit_metrics, finish_silver, order_rules, staged_orders
-from lakeshore.sources.csv import read_orders_csv, write_csv
+from lakeshore.sources.csv import write_csv
 from lakeshore.sources.parquet import read_parquet_tables, write_parquet_tables
 
 
-def write_silver(feed: DataFrame, silver_path: str, audit_path: str | None = None) -> dict[str, int]:
-    """Clean ``feed`` and write silver as headed CSV; return the cleaning audit.
+def write_silver(feed: DataFrame, silver_path: str, audit_path: str | None = None, csv_path: str | None = None) -> dict[str, int]:
+    """Clean ``feed`` and write silver as Parquet; return the cleaning audit.
+
+    With ``csv_path`` the written rows are also copied there as headed CSV.
 
     The stage counts are collected by an observation while the silver rows
     are written, so the audit costs no extra pass over the data; only the
@@ -29,8 +31,10 @@ def write_silver(feed: DataFrame, silver_path: str, audit_path: str | None = Non
     staged = staged_orders(feed)
     observation = Observation("silver_cleaning")
     observed = staged.observe(observation, *audit_metrics(staged))
-    write_csv(finish_silver(observed), silver_path)
+    finish_silver(observed).write.mode("overwrite").parquet(silver_path)
     counts = {k: int(v or 0) for k, v in observation.get.items()}
+    if csv_path:
+        write_csv(spark.read.parquet(silver_path), csv_path)
     counts["input_rows"] = feed.count()
     audit = {c: counts[c] for c in AUDIT_COLUMNS}
     if audit_path:
@@ -72,8 +76,8 @@ def run_lakehouse(feed: DataFrame, root: str) -> DataFrame:
         raw_rules = store_validation(feed, order_rules(), f"{root}/quality/raw")
         raw_count = raw_rules.count()
         silver_path = f"{root}/silver/orders"
-        audit = write_silver(feed, silver_path, f"{root}/silver/_audit")
-        silver = read_orders_csv(spark, silver_path)
+        audit = write_silver(feed, silver_path, f"{root}/silver/_audit", f"{root}/silver/orders_csv")
+        silver = spark.read.parquet(silver_path)
         clean_rules = store_validation(silver, order_rules(), f"{root}/quality/clean")
         clean_count = clean_rules.count()
         paths = write_gold(silver, f"{root}/gold")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,8 @@ def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
     computed it differently.
     """
     return workspace(spark, "runs", input_key(data_dir), f"v{__version__}", *parts)
+
+
+def run_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new output folder for one run of a job, so results handed out earlier stay readable."""
+    return job_output(spark, data_dir, *parts, f"run-{uuid.uuid4().hex}")

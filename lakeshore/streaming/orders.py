@@ -167,8 +167,8 @@ class SilverStream:
 
 
 def hour_start(ts: Column) -> Column:
-    """Start of the whole hour holding ``ts``."""
-    return F.date_trunc("HOUR", ts).cast("timestamp_ntz")
+    """Start of the whole hour holding the zone-less ``ts``, whatever the session's time zone."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
 
 
 def revenue_cents() -> Column:
