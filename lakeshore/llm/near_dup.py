@@ -4,11 +4,13 @@ Every document becomes a set of word shingles.  Documents with equal sets are
 one class from the start, so a text that was copied a million times costs as
 much as one.  Classes that agree on a band of MinHash minima are candidates;
 the low bits of all minima, packed into a few longs, estimate their similarity
-after correcting for chance agreement and rule most of them out; the rest are
-decided on their full sets.
+after correcting for chance agreement and, with a parity sketch that bounds how
+far two sets differ, rule most of them out; the rest are decided on their full
+sets.
 
 Groups are joined through few comparisons.  Within a band value every class is
-first compared with one centre.  Classes that this leaves outside the centre's
+first compared with one centre, the class that shares its bands with the most
+others.  Classes that this leaves outside the centre's
 component are then compared with every class of the band value that is in
 another component.  No two classes that share a band and end in different
 components stay uncompared, and a large group of near copies never needs its
@@ -36,6 +38,7 @@ _SEED = np.random.RandomState(11)
 _FACTORS = _SEED.randint(0, 1 << 31, 4096).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _SEED.randint(0, 1 << 32, 4096, dtype=np.uint64).astype(np.uint32)
 _CHUNK = 4096
+_PARITY_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ class Likeness:
 
 
 def sketch(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, set size, set key, band values and packed low bits.
+    """One row per document: id, set size, set key, band values, packed low bits and parities.
 
     A text without words has size 0, a key of its own and no bands.
     """
@@ -102,12 +105,13 @@ def sketch(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str
                         pa.array([_set_key(s, i) for s, i in zip(sets, ids, strict=True)], pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
                         pa.array(bits, pa.list_(pa.int64())),
+                        pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "n_shingles", "set_key", "bands", "bits"],
+                    ["id", "n_shingles", "set_key", "bands", "bits", "parities"],
                 )
 
     return source.mapInArrow(
-        run, f"id {kind}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
+        run, f"id {kind}, n_shingles long, set_key binary, bands array<long>, bits array<long>, parities array<long>"
     )
 
 
@@ -140,30 +144,56 @@ def _minima(values: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]
     return key.view(np.int64), np.concatenate(planes).view(np.int64)
 
 
-def _matches(left: Column, right: Column, like: Likeness) -> Column:
-    """Number of minima whose low bits are all equal."""
+def _parities(values: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles fall into each of ``_PARITY_BITS`` places, as bits.
+
+    A shingle that only one of two sets holds changes one bit at most, so two
+    sets differ in at least as many shingles as these bits do.
+    """
+    places = (values & np.uint64(_PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=_PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _operand(side: str, like: Likeness) -> Column:
+    """The stored measures as a struct ``side`` of plain numbers, which a join compares much faster than arrays."""
+
+    def longs(name: str, count: int) -> list[Column]:
+        return [F.coalesce(F.col(f"measures.{name}")[k], F.lit(0).cast("long")).alias(f"{name}_{k}") for k in range(count)]
+
+    n = F.coalesce("measures.n", F.lit(0).cast("long")).alias("n")
+    bits = longs("bits", -(-like.minima // 64) * like.low_bits)
+    return F.struct(n, *bits, *longs("parities", _PARITY_BITS // 64), "measures.bands").alias(side)
+
+
+def _matches(like: Likeness) -> Column:
+    """Number of minima of the pair (left, right) whose low bits are all equal."""
     longs = -(-like.minima // 64)
     differ = F.lit(0)
     for k in range(longs):
         unequal = F.lit(0).cast("long")
         for plane in range(like.low_bits):
-            unequal = unequal.bitwiseOR(left[plane * longs + k].bitwiseXOR(right[plane * longs + k]))
+            at = f"bits_{plane * longs + k}"
+            unequal = unequal.bitwiseOR(F.col(f"left.{at}").bitwiseXOR(F.col(f"right.{at}")))
         differ = differ + F.bit_count(unequal)
     return F.lit(like.minima) - differ
 
 
-def _may_be_alike(like: Likeness) -> Column:
-    """Whether set sizes and low bits leave room for the pair (left, right) to be near duplicates."""
-    small, large = F.least("left.n", "right.n"), F.greatest("left.n", "right.n")
-    return (small * 100 >= large * like.percent) & (
-        _matches(F.col("left.bits"), F.col("right.bits"), like) >= like.least_matches
-    )
+def similarity_estimate(matches: Column | float, like: Likeness) -> Column | float:
+    """Share of common shingles that a count of equal low-bit groups stands for, less what agrees by chance."""
+    chance = 1 / 2**like.low_bits
+    return (matches / like.minima - chance) / (1 - chance)
 
 
-def similarity_estimate(matches: Column, like: Likeness) -> Column:
-    """Share of common shingles that a count of equal low-bit groups stands for."""
-    chance = 1 / 2**like.low_bits
-    return F.greatest(F.lit(0.0), (matches / like.minima - chance) / (1 - chance))
+def _may_be_alike(like: Likeness) -> Column:
+    """Whether set sizes, parities and low bits leave room for the pair (left, right) to be near duplicates."""
+    small, large = F.least("left.n", "right.n"), F.greatest("left.n", "right.n")
+    differing = F.lit(0)
+    for k in range(_PARITY_BITS // 64):
+        differing = differing + F.bit_count(F.col(f"left.parities_{k}").bitwiseXOR(F.col(f"right.parities_{k}")))
+    few_differ = differing * (100 + like.percent) <= (small + large) * (100 - like.percent)
+    # Half a match below the cut, so that rounding can't exclude a pair right at it.
+    least = similarity_estimate(like.least_matches - 0.5, like)
+    return (small * 100 >= large * like.percent) & (similarity_estimate(_matches(like), like) >= least) & few_differ
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
@@ -204,14 +234,18 @@ def near_duplicates(docs: DataFrame, like: Likeness, id_column: str = "doc_id",
     sketches = stored(sketch(source, like, "id", "text"), "sketches")
     classes = sketches.where("n_shingles > 0").dropDuplicates(["set_key"])
     rows = classes.select("set_key", F.explode("bands").alias("band"))
-    centres = rows.groupBy("band").agg(F.min("set_key").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    shared = stored(rows.join(centres.drop("members"), "band"), "bands")
-
-    measured = classes.select("set_key", F.struct(F.col("n_shingles").alias("n"), "bits", "bands").alias("measures"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = stored(rows.join(sizes, "band"), "bands")
+    # The text that near copies were made from shares more bands than any of them, and is close to most.
+    typical = crowded.groupBy("set_key").agg(F.struct(F.sum("members"), "set_key").alias("rank"))
+    centres = crowded.join(typical, "set_key").groupBy("band").agg(F.max("rank")["set_key"].alias("centre"))
+    shared = stored(crowded.drop("members").join(centres, "band"), "bands")
+
+    measured = classes.select("set_key", F.struct(F.col("n_shingles").alias("n"), "bits", "parities", "bands").alias("measures"))
     spokes = shared.where("set_key != centre").select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     near = (
-        spokes.join(measured.select(F.col("set_key").alias("a"), F.col("measures").alias("left")), "a")
-        .join(measured.select(F.col("set_key").alias("b"), F.col("measures").alias("right")), "b")
+        spokes.join(measured.select(F.col("set_key").alias("a"), _operand("left", like)), "a")
+        .join(measured.select(F.col("set_key").alias("b"), _operand("right", like)), "b")
         .where(_may_be_alike(like))
         .select("a", "b")
     )
@@ -227,8 +261,8 @@ def near_duplicates(docs: DataFrame, like: Likeness, id_column: str = "doc_id",
     open_bands = placed.where("part != main").select("band").distinct()
     members = placed.where(~F.col("is_centre")).join(open_bands, "band").join(measured, "set_key")
     members = stored(members.select("band", "part", "set_key", "measures", (F.col("part") != F.col("main")).alias("outside")), "members")
-    left = members.where("outside").select("band", F.col("part").alias("part_a"), F.col("set_key").alias("a"), F.col("measures").alias("left"))
-    right = members.select("band", F.col("part").alias("part_b"), F.col("set_key").alias("b"), F.col("measures").alias("right"), "outside")
+    left = members.where("outside").select("band", F.col("part").alias("part_a"), F.col("set_key").alias("a"), _operand("left", like))
+    right = members.select("band", F.col("part").alias("part_b"), F.col("set_key").alias("b"), _operand("right", like), "outside")
     # Classes that share several band values are paired at the first of them only.
     first_shared = F.array_intersect("left.bands", "right.bands")[0] == F.col("band")
     apart = (F.col("part_a") != F.col("part_b")) & (~F.col("outside") | (F.col("a") < F.col("b")))
