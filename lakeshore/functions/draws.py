@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_TO_32 = 4294967296.0
+_TWO_TO_52 = float(1 << 52)
 
 
 def uniform(seed: int, tag: str, *keys: Column) -> Column:
-    """A draw in [0, 1): first 8 hex digits of md5('seed|tag|key...') over 2^32."""
+    """A draw in [0, 1): first 13 hex digits of md5('seed|tag|key...') over 2^52."""
     text = F.concat_ws("|", F.lit(str(seed)), F.lit(tag), *[k.cast("string") for k in keys])
-    head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("bigint") / F.lit(_TWO_TO_32)
+    head = F.substring(F.md5(text), 1, 13)
+    return F.conv(head, 16, 10).cast("bigint") / F.lit(_TWO_TO_52)
 
 
 def row_fingerprint(*cols: Column) -> Column:

@@ -3,7 +3,7 @@
 Generators size themselves from the customer master (one stand-in customer
 per shopper, the default run's ratio of orders to customers) and draw from
 the product catalog; injectors damage the landed feed, keyed by a hash of the
-whole row since the feed has no row id.
+whole row and its number among identical rows, since the feed has no row id.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from lakeshore.sources.csv import read_orders_csv, write_csv
 from lakeshore.sources.tables import read_table
 
 SEED = DEFAULT_SEED
+_COPY = "__copy_of_row"
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def generate_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_with_key(spark: SparkSession, data_dir: str) -> tuple[DataFrame, F.Column]:
-    feed = order_feed(spark, data_dir)
+    """The feed with a copy number among identical rows, and the key that tells all its rows apart."""
+    feed = defects.number_copies(order_feed(spark, data_dir), _COPY)
     return feed, row_fingerprint(*[F.col(c) for c in feed.columns])
 
 
@@ -116,37 +118,37 @@ def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     out = feed.withColumn(fp, key)
     out = defects.inject_nulls(out, "review", 0.02, F.col(fp), SEED)
     out = defects.inject_nulls(out, "unit_price", 0.05, F.col(fp), SEED)
-    return out.drop(fp)
+    return out.drop(fp, _COPY)
 
 
 def inject_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with 0.5% of quantities set to -1."""
     feed, key = _feed_with_key(spark, data_dir)
-    return defects.inject_value(feed, "quantity", -1, 0.005, key, SEED)
+    return defects.inject_value(feed, "quantity", -1, 0.005, key, SEED).drop(_COPY)
 
 
 def inject_date_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with 0.2% of orders shipping 1..4 days before they were placed."""
     feed, key = _feed_with_key(spark, data_dir)
-    return defects.inject_date_inversion(feed, "order_date", "shipping_date", 0.002, key, SEED)
+    return defects.inject_date_inversion(feed, "order_date", "shipping_date", 0.002, key, SEED).drop(_COPY)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed plus an identical copy of 0.5% of rows, with a copy number."""
     feed, key = _feed_with_key(spark, data_dir)
-    return defects.inject_duplicates(feed, 0.005, key, SEED)
+    return defects.inject_duplicates(feed, 0.005, key, SEED).drop(_COPY)
 
 
 def inject_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with '@' written as ' at ' in 1% of emails."""
     feed, key = _feed_with_key(spark, data_dir)
-    return defects.inject_replacement(feed, "customer_email", "@", " at ", 0.01, key, SEED)
+    return defects.inject_replacement(feed, "customer_email", "@", " at ", 0.01, key, SEED).drop(_COPY)
 
 
 def inject_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with 1% of customer names padded by one space on each side."""
     feed, key = _feed_with_key(spark, data_dir)
-    return defects.inject_padding(feed, "customer_name", 0.01, key, SEED)
+    return defects.inject_padding(feed, "customer_name", 0.01, key, SEED).drop(_COPY)
 
 
 def null_where(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each injector chooses rows independently with its own hash draw of (seed,
 tag, key), so defects can overlap, the chosen rows do not depend on
 partitioning, and a rerun with the same seed damages the same rows.  ``key``
-is a row id, or :func:`lakeshore.functions.draws.row_fingerprint` of the whole
-row for tables without one.
+is a row id, or for tables without one
+:func:`lakeshore.functions.draws.row_fingerprint` of the whole row after
+``number_copies``, which tells identical rows apart.
 """
 
 from __future__ import annotations
@@ -17,6 +18,24 @@ from pyspark.sql import functions as F
 from lakeshore.functions.draws import uniform, uniform_int
 
 
+#: Identical rows that one step of ``number_copies`` lists at a time.
+_COPIES_AT_ONCE = 1 << 16
+
+
+def number_copies(df: DataFrame, out: str) -> DataFrame:
+    """Add ``out``, which numbers identical rows from 0.
+
+    Identical rows are counted before the shuffle and listed again after it, so
+    a row repeated any number of times travels once per map task.
+    """
+    last = F.col("__copies") - 1
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    blocks = counted.withColumn("__block", F.explode(F.sequence(F.lit(0), F.floor(last / _COPIES_AT_ONCE))))
+    first = F.col("__block") * _COPIES_AT_ONCE
+    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
+    return blocks.select(*df.columns, F.explode(numbers).alias(out))
+
+
 def inject_nulls(df: DataFrame, col: str, frac: float, key: Column, seed: int, tag: str | None = None) -> DataFrame:
     """Set ``col`` to NULL on a ``frac`` share of rows."""
     chosen = uniform(seed, tag or f"null:{col}", key) < F.lit(frac)

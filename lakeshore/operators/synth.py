@@ -120,7 +120,9 @@ def sample_from_table(df: DataFrame, u: Column, domain: DataFrame, value: str, w
     into ``buckets`` equal buckets, and each value is listed once per bucket
     its interval touches (at most ``len(domain) + buckets`` rows).  A row
     joins the entries of the bucket its draw falls in and keeps the one whose
-    interval holds the draw.  No row is dropped: the last interval ends at 1.
+    interval holds the draw.  No row is dropped: each interval starts where the
+    one before ends, and the last one takes the rest.  ``domain`` is numbered in
+    one task, so it must be a reference list, not a table that grows with ``df``.
     """
     out = out or value
     ordered = Window.orderBy(F.col("__value").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -128,9 +130,8 @@ def sample_from_table(df: DataFrame, u: Column, domain: DataFrame, value: str, w
     weighted = domain.where(F.col(weight) > 0).select(
         F.col(value).alias("__value"), (F.col(weight) / total).alias("__p")
     )
-    bounds = weighted.withColumn("__hi", F.sum("__p").over(ordered)).withColumn(
-        "__lo", F.col("__hi") - F.col("__p")
-    )
+    previous = F.lag("__hi", 1, 0.0).over(Window.orderBy(F.col("__value").asc()))
+    bounds = weighted.withColumn("__hi", F.sum("__p").over(ordered)).withColumn("__lo", previous)
     last = F.lead("__hi").over(Window.orderBy(F.col("__value").asc())).isNull()
     bounds = bounds.withColumn("__hi", F.when(last, F.lit(2.0)).otherwise(F.col("__hi")))
     b = F.lit(buckets)

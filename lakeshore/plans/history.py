@@ -2,10 +2,10 @@
 
 The history table is kept in numbered versions (``v=<n>``) next to a log of
 the changes already applied.  A run takes the changes not yet in the log,
-recomputes the history of just the customers they touch (from their
-snapshot row and all their logged and new changes, in ``change_seq`` order)
-and writes the next version: the untouched customers' rows as they were plus
-the recomputed ones.  The version is written before the log is extended, and
+recomputes the history of just the customers they touch and of those new in the
+snapshot (from their snapshot row and all their logged and new changes, in
+``change_seq`` order) and writes the next version: the untouched customers' rows
+as they were plus the recomputed ones.  A run with nothing new writes nothing.  The version is written before the log is extended, and
 readers take the highest complete version, so a stop at any point leaves a
 consistent table and a rerun with no new changes gives the same history.
 """
@@ -57,12 +57,17 @@ class CustomerHistory:
         return spark.read.schema(like.schema).parquet(self.log)
 
     def merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply ``changes`` (valid, one row per change_seq) not applied before; return the history."""
+        """Apply ``changes`` (valid, one row per change_seq) and customers not seen before; return the history."""
         spark = changes.sparkSession
         applied = self._applied(spark, changes)
         new = changes.join(applied.select("change_seq"), "change_seq", "left_anti")
         touched = new.select("customer_id").distinct()
         current = self.current(spark)
+        if current is not None:
+            added = snapshot.where("customer_id IS NOT NULL").select("customer_id")
+            touched = touched.unionByName(added.join(current, "customer_id", "left_anti")).distinct()
+            if touched.isEmpty():
+                return current
         history_changes = applied.unionByName(new).join(touched, "customer_id", "left_semi")
         start = snapshot.join(touched, "customer_id", "left_semi")
         recomputed = scd2_history(start, history_changes, "customer_id", CUSTOMER_ATTRIBUTES)

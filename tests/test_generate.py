@@ -114,3 +114,19 @@ def test_injectors_keep_other_columns(spark, small_dir):
         F.expr("timestampdiff(DAY, shipping_date, order_date)").alias("d")
     )
     assert {r["d"] for r in lag.collect()} <= {1, 2, 3, 4}
+
+
+def test_identical_rows_are_told_apart(spark):
+    df = spark.createDataFrame([(1, "a")] * 70_000 + [(2, None)] * 3 + [(None, "b")], "k int, v string")
+    got = defects.number_copies(df, "copy")
+    counts = {r["k"]: (r["n"], r["d"], r["top"]) for r in got.groupBy("k").agg(
+        F.count("*").alias("n"), F.countDistinct("copy").alias("d"), F.max("copy").alias("top")).collect()}
+    assert counts == {1: (70_000, 70_000, 69_999), 2: (3, 3, 2), None: (1, 1, 0)}
+    damaged = defects.inject_value(got, "v", "x", 0.5, row_fingerprint("k", "v", "copy"), 42)
+    assert _within(damaged.where("k = 1 AND v = 'x'").count(), 70_000, 0.5)
+
+
+def test_uniform_ids_beyond_32_bits(spark):
+    ids = synth.sample_uniform(spark.range(20_000), "c", range(1, 3 << 32), F.col("id"), 42)
+    low, high, distinct, odd = ids.selectExpr("min(c)", "max(c)", "count(distinct c)", "count_if(c % 2 = 1)").first()
+    assert 1 <= low and 1 << 33 < high < 3 << 32 and distinct > 19_990 and _within(odd, 20_000, 0.5)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from lakeshore.operators.merge import apply_changes, scd2_history, valid_changes
 
 ATTRS = ["customer_name", "customer_email", "customer_city", "customer_state"]
@@ -107,3 +109,21 @@ def test_history_merges_in_parts_and_reruns_unchanged(spark, tmp_path):
     want = scd2_history(initial, valid, "customer_id", ATTRS)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_history_takes_in_new_customers_and_skips_idle_runs(spark, tmp_path):
+    from lakeshore.plans.history import CustomerHistory
+
+    master, changes = _random_feed(5)
+    valid, _ = valid_changes(spark.createDataFrame(changes, CHANGES))
+    initial = spark.createDataFrame(master, MASTER).drop("updated_at")
+    history = CustomerHistory(str(tmp_path / "history"))
+    history.merge(initial, valid)
+    added = initial.limit(1).withColumn("customer_id", F.lit(987_654).cast(initial.schema["customer_id"].dataType))
+    grown = initial.unionByName(added)
+    merged = history.merge(grown, valid)
+    assert merged.where("customer_id = 987654").count() == 1
+    want = scd2_history(grown, valid, "customer_id", ATTRS)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    history.merge(grown, valid)
+    assert len(list((tmp_path / "history" / "history").glob("v=*"))) == 2
