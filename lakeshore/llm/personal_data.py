@@ -203,16 +203,18 @@ def _as_expression(described: str, weights: list[float]) -> Callable[[Column], C
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``base_spans`` of the rules and ``spans`` of rules and trees.
 
-    Spans are sorted by start and then by kind.  A proposal that overlaps a
-    rule's span adds nothing and is left out.  A null text has no spans.
+    Spans are sorted by start and then by kind.  A proposal that lies wholly
+    inside a rule's span adds nothing and is left out; one that reaches beyond
+    it is judged, so a key with a card number in its digits is found whole.  A
+    null text has no spans.
     """
     chance, limit = train_judge(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     base = F.array_sort(F.concat(*(F.filter(find_spans(body, kind, pattern), _passes) for kind, pattern in RULES.items())))
 
     def selected(span: Column) -> Column:
-        apart = ~F.exists("base_spans", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return apart & (_let(F.array(*_measures(span)), chance) >= limit)
+        adds = ~F.exists("base_spans", lambda b: (b["start"] <= span["start"]) & (span["end"] <= b["end"]))
+        return adds & (_let(F.array(*_measures(span)), chance) >= limit)
 
     found = docs.withColumn("base_spans", base).withColumn("proposals", _proposed(body))
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("proposals", selected)))).drop("proposals")

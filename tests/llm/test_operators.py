@@ -101,6 +101,16 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert got == {1: "Mail [EMAIL] or [IP] now. token = [SECRET] end", 2: "nothing here", 3: None}
 
 
+def test_keys_that_hold_a_card_number_are_redacted_whole(spark):
+    # Made-up keys; the digits in them pass the check of card numbers.
+    keys = ["ab12cd4111111111111111ef0123456789abcdef", "4111111111111111ef0123456789abcdefab12cd", "ef0123456789abcdefab12cd4111111111111111"]
+    docs = spark.createDataFrame([(k, f"token = {key} end") for k, key in enumerate(keys)], DOCS)
+    for row in personal_data.find_personal_data(docs).collect():
+        assert [s["value"] for s in row["base_spans"]] == ["4111111111111111"]
+        assert keys[row["doc_id"]] in [s["value"] for s in row["spans"]]
+    assert dict(personal_data.redact(docs).collect()) == {0: "token = [SECRET] end", 1: "token = [CARD] end", 2: "token = [SECRET] end"}
+
+
 def test_tokens_match_the_library_and_decode_to_the_text(spark, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
