@@ -7,6 +7,11 @@ chain of small Bloom filters in text order, so a fingerprint grows with its
 text and shared passages fill similar filters.  Likeness is the average, over
 the filters of the shorter chain, of the best overlap with a filter of the
 other one, with the overlap expected by chance taken off.
+
+Rare windows are too few in a short text.  It also gets a dense filter of all
+its runs of a few bytes, and two short texts are compared by these.  A short and
+a long text are compared by their chains, which near copies on either side of
+the limit both have.
 """
 
 from __future__ import annotations
@@ -27,8 +32,8 @@ WINDOW = 64
 LEAST_VOTES = 16
 #: Features of a filter, bits that each sets, and bits of a filter.
 FILTER_FEATURES, FEATURE_BITS, FILTER_BITS = 128, 5, 2048
-#: A text of under two windows has all runs of this many bytes as features.
-SHORT_WINDOW = 8
+#: A text of under ``SHORT_TEXT`` bytes has all runs of ``SHORT_WINDOW`` bytes in its dense filter, a bit each.
+SHORT_TEXT, SHORT_WINDOW = 2048, 8
 #: Entropies are compared in this many equal steps.
 STEPS = 1024
 
@@ -123,32 +128,43 @@ def _distinct(windows: np.ndarray) -> np.ndarray:
     return total[np.sort(first)]
 
 
-def fingerprints(texts: list[bytes], rarity: np.ndarray) -> list[np.ndarray]:
-    """The chained filters of each text, one row of bytes per filter.
+def _filters(features: np.ndarray, most: int, bits_each: int) -> bytes:
+    """Filters of up to ``most`` features each, one after another."""
+    bits = np.zeros((-(-len(features) // most), FILTER_BITS), bool)
+    at = np.arange(len(features)) // most
+    for k in range(bits_each):
+        bits[at, (features >> np.uint64(11 * k)) % np.uint64(FILTER_BITS)] = True
+    return np.packbits(bits, axis=1).tobytes()
+
 
-    An empty text has no filter.
+def fingerprints(texts: list[bytes], rarity: np.ndarray) -> list[bytes]:
+    """The fingerprint of each text: the number of dense filters (0 or 1) as a byte, that filter, and the chain.
+
+    An empty text has an empty fingerprint; a text of under two windows has no chain.
     """
     found = []
     for text, steps in zip(texts, _entropies(texts), strict=True):
+        short = len(text) < SHORT_TEXT
+        made = bytes([short]) if text else b""
+        if text and short:
+            made += _filters(_short_features(text), SHORT_TEXT, 1)
         if len(text) >= 2 * WINDOW:
-            features = _features(np.frombuffer(text, np.uint8), steps, rarity)
-        else:
-            features = _short_features(text) if text else np.empty(0, np.uint64)
-        bits = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
-        at = np.arange(len(features)) // FILTER_FEATURES
-        for k in range(FEATURE_BITS):
-            bits[at, (features >> np.uint64(11 * k)) % np.uint64(FILTER_BITS)] = True
-        found.append(np.packbits(bits, axis=1))
+            made += _filters(_features(np.frombuffer(text, np.uint8), steps, rarity), FILTER_FEATURES, FEATURE_BITS)
+        found.append(made)
     return found
 
 
-def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Likeness of two chains of filters, 0 to 1; equal chains have 1."""
-    if left.shape == right.shape and (left == right).all():
+def likeness(left: bytes, right: bytes) -> float:
+    """Likeness of two fingerprints, 0 to 1; equal ones have 1."""
+    if left == right:
         return 1.0
-    if not len(left) or not len(right):
+    if not left or not right:
+        return 0.0
+    rows = [np.frombuffer(x, np.uint8, offset=1).reshape(-1, FILTER_BITS // 8) for x in (left, right)]
+    dense = left[0] and right[0]
+    short, long = sorted((x[:1] if dense else x[made[0] :] for x, made in zip(rows, (left, right), strict=True)), key=len)
+    if not len(short):
         return 0.0
-    short, long = sorted((left, right), key=len)
     short_bits, long_bits = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (short, long))
     best = np.empty(len(short))
     for k, row in enumerate(short):
@@ -163,8 +179,8 @@ def add_fingerprints(docs: DataFrame, rarity: np.ndarray, columns: dict[str, str
     """``docs`` with the text columns replaced by fingerprints.
 
     ``columns`` names the fingerprint column of each text column.  A
-    fingerprint is binary: its filters one after another.  Equal texts have
-    equal fingerprints; a null or empty text has an empty one.
+    fingerprint is binary, as ``fingerprints`` makes it.  Equal texts have equal
+    fingerprints; a null or empty text has an empty one.
     """
     kept = [c for c in docs.columns if c not in columns]
     schema = docs.select(*kept, *(F.lit(b"").alias(name) for name in columns.values())).schema
@@ -173,7 +189,7 @@ def add_fingerprints(docs: DataFrame, rarity: np.ndarray, columns: dict[str, str
         for batch in batches:
             made = []
             for column in columns:
-                found = [c.tobytes() for _, texts in words.text_groups(batch.column(column)) for c in fingerprints(texts, rarity)]
+                found = [x for _, texts in words.text_groups(batch.column(column)) for x in fingerprints(texts, rarity)]
                 made.append(pa.array(found, pa.binary()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], [*kept, *columns.values()])
 
@@ -186,5 +202,4 @@ def fingerprint_likeness(left: str, right: str) -> Column:
 
 
 def _likeness_of_rows(left: pd.Series, right: pd.Series) -> pd.Series:
-    chains = [[np.frombuffer(x, np.uint8).reshape(-1, FILTER_BITS // 8) for x in side] for side in (left, right)]
-    return pd.Series([likeness(a, b) for a, b in zip(*chains, strict=True)], dtype=float)
+    return pd.Series([likeness(bytes(a), bytes(b)) for a, b in zip(left, right, strict=True)], dtype=float)

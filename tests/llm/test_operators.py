@@ -132,6 +132,19 @@ def test_fingerprints_follow_the_share_of_common_text(spark):
     assert got[1] == got[4] == 1 and got[3] < 0.2 < 0.35 < got[2] < 0.8 and got[5] == 0
 
 
+def test_short_texts_compare_alike_on_either_side_of_a_size():
+    first, second = (" ".join(prose(seed, 600)).encode() for seed in (1, 2))
+    sizes = [*range(120, 301, 6), 1000, fingerprint.SHORT_TEXT - 8, fingerprint.SHORT_TEXT, 2500]
+    rarity = np.arange(fingerprint.STEPS + 1)
+    for size in sizes:
+        text, half, longer, other = fingerprint.fingerprints(
+            [first[:size], first[: size - size // 2] + second[: size // 2], first[: size + 12], second[:size]], rarity
+        )
+        assert fingerprint.likeness(text, longer) > 0.8
+        assert 0.3 < fingerprint.likeness(text, half) < 0.75
+        assert fingerprint.likeness(text, other) < 0.3
+
+
 def test_window_entropy_matches_its_definition():
     data = np.frombuffer(" ".join(prose(3, 40)).encode(), np.uint8)
     for at, step in enumerate(fingerprint.entropy_steps(data)):
