@@ -2,11 +2,12 @@
 
 A page becomes a sequence of text blocks, each with the path of block elements
 from the root to it.  Blocks of navigation, adverts, forms, comments and the
-like are left out by their elements and by what their class, id or role says.
-For the rest, text length and punctuation are averaged per path, smoothed along
+like are left out by their elements and by what their class, id or role says,
+unless such a word marks what holds the page's main text.  For the rest, text length and punctuation are averaged per path, smoothed along
 the page and fused into one score.  Paths that score well against the page's
 best one carry the article; the blocks that share their container belong to it
-too, however short, unless they are mostly links.
+too, however short.  Only where the container is the whole page are blocks of
+links before and after the article taken for menus.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""((?:"[^"]*"|'[^']*'|[^>])*+)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    rf"|<(script|style|title|template|textarea|noscript|iframe|svg|math|object|select)\b(?!-){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(script|style|title|template|textarea|noscript|iframe|svg|annotation-xml|annotation|object|select)\b(?!-){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>",
     re.S | re.I,
 )
@@ -49,12 +50,15 @@ ASIDE_WORDS = frozenset(
     "notice notification pager pagination popup promo promoted promotion recommended related replies respond reviews "
     "share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget".split()
 )
+#: Those of them that mark what readers wrote, which looks like an article and is often longer.
+REPLY_WORDS = frozenset("comment comments discussion disqus replies respond reviews".split())
 #: An opening tag of the key ends an open element of the values.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"}, "body": {"head"},
 }
 _AROUND = frozenset(["has", "no", "with", "without"])
+_TOPIC = frozenset(["category", "tag", "topic"])
 _MAIN = frozenset(["article", "main"])
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
@@ -64,11 +68,12 @@ LEAST_SHARE = 0.2
 
 @dataclass
 class Element:
-    """An open element; ``aside`` marks what is no part of the article."""
+    """An open element; ``aside`` marks what is no part of the article, ``words`` are labels that hint at it."""
 
     name: str
     path: str
     aside: bool
+    words: frozenset = frozenset()
     holds_main: bool = False
 
 
@@ -140,37 +145,71 @@ def _close(open_elements: list[Element], names: set[str], stop: frozenset) -> No
 def _opened(name: str, attributes: str, open_elements: list[Element]) -> Element:
     named = [_WORD.findall(token.lower()) for value in _NAMED.findall(attributes) for token in value.split()]
     # "has-sidebar" or "with-comments" tells what else the page holds, not what the element is.
-    labels = sorted({w for token in named if _AROUND.isdisjoint(token) for w in token})
+    # "category-reviews" tells what the text is about.
+    labels = sorted({w for token in named if _AROUND.isdisjoint(token) and _TOPIC.isdisjoint(token[:1]) for w in token})
     inside_main = any(e.name in _MAIN for e in open_elements)
     aside = name in ASIDES or (name == "header" and not inside_main)
     if name not in {"html", "body", "main"}:
-        aside = aside or not ASIDE_WORDS.isdisjoint(labels) or bool(_HIDDEN.search(attributes))
-        aside = aside or ("header" in labels and not inside_main)
-    if name in _MAIN and not aside:
+        aside = aside or bool(_HIDDEN.search(attributes))
+    hints = frozenset() if name in {"html", "body", *_MAIN} else frozenset(labels) & (ASIDE_WORDS if inside_main else ASIDE_WORDS | {"header"})
+    # Comments can be article elements too; those inside marked elements don't make these the article.
+    if name in _MAIN and not aside and REPLY_WORDS.isdisjoint(labels) and not any(e.words & REPLY_WORDS for e in open_elements):
         for element in open_elements:
             element.holds_main = True
     path = f"{open_elements[-1].path}/{name}" + "".join(f".{w}" for w in labels)
-    return Element(name, path, aside)
+    return Element(name, path, aside, hints)
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks in page order, joined by empty lines; empty if there is none."""
-    blocks = [b for b in text_blocks(page) if not any(e.aside and not (e.holds_main and e.name not in ASIDES) for e in b.around)]
+    blocks = _without_asides([b for b in text_blocks(page) if not any(e.aside for e in b.around)])
     if not blocks:
         return ""
     content = _content_paths(blocks)
-    containers = {_container(b) for b in blocks if b.path in content}
-    chosen = [
-        b.text for b in blocks
-        if b.path in content or (2 * b.linked <= len(b.text) and any(b.path == c or b.path.startswith(c + "/") for c in containers))
-    ]
-    return "\n\n".join(chosen)
+    containers = {c.path: c for c in (_container(b) for b in blocks if b.path in content)}.values()
+    places = [k for k, b in enumerate(blocks) if b.path in content]
 
+    def belongs(k: int, block: Block) -> bool:
+        around = [c for c in containers if block.path == c.path or block.path.startswith(c.path + "/")]
+        menu = 2 * block.linked > len(block.text) and not places[0] < k < places[-1]
+        return any(c.name not in {"html", "body"} or not menu for c in around)
 
-def _container(block: Block) -> str:
-    """Path of the article element around a block, else of the element that holds the block."""
+    return "\n\n".join(b.text for k, b in enumerate(blocks) if b.path in content or belongs(k, b))
+
+
+def _without_asides(blocks: list[Block]) -> list[Block]:
+    """Blocks outside the elements whose labels mark them as no part of the article.
+
+    A label alone doesn't exclude the page's main text.  Marked replies stay if
+    next to them nothing else reads like an article, other marked elements if
+    those with the same path hold nearly all of the page's text.
+    """
+    for replies in (True, False):
+        marked: dict[str, set[int]] = {}
+        for k, block in enumerate(blocks):
+            for e in block.around:
+                if e.words and not e.holds_main and bool(e.words & REPLY_WORDS) == replies:
+                    marked.setdefault(e.path, set()).add(k)
+        best = max if replies else sum
+        worth = [_worth(b) if replies else len(b.text) - b.linked for b in blocks] if marked else []
+        dropped: set[int] = set()
+        for inside in marked.values():
+            beside = best([0, *(w for k, w in enumerate(worth) if k not in inside)])
+            if beside >= LEAST_SHARE * best([0, *(worth[k] for k in inside)]):
+                dropped |= inside
+        blocks = [b for k, b in enumerate(blocks) if k not in dropped]
+    return blocks
+
+
+def _worth(block: Block) -> float:
+    """How much a block reads like an article, by its text outside links and its punctuation."""
+    return (max(len(block.text) - block.linked, 0) * (1 + len(_PUNCTUATION.findall(block.text)))) ** 0.5
+
+
+def _container(block: Block) -> Element:
+    """The article element around a block, else the element that holds the block."""
     around = next((e for e in block.around if e.name == "article"), None) or next((e for e in block.around if e.name == "main"), None)
-    return around.path if around else block.around[-2 if len(block.around) > 1 else -1].path
+    return around or block.around[-2 if len(block.around) > 1 else -1]
 
 
 def _content_paths(blocks: list[Block]) -> set[str]:

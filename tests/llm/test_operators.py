@@ -160,6 +160,24 @@ def test_article_text_without_the_rest_of_the_page():
     assert [html_text.main_text(p) for p in ("", "<nav>Menu</nav>", "plain & text", "<p>cut off &am")] == ["", "", "plain & text", "cut off &am"]
 
 
+def test_labels_and_links_do_not_exclude_the_article():
+    body = "<p>First line, with some text here.</p><p>Second one, which is longer.</p>"
+    want = "First line, with some text here.\n\nSecond one, which is longer."
+    menu, end = "<nav><a href=/>Home</a></nav>", "<footer>2020</footer>"
+    reply = "<ol class=comment-list><li><article class=comment-body><p>Nice post, really, it was so good to read, thanks!</p></article></li></ol>"
+    for page in (
+        f'<article class="post category-reviews">{body}</article>', f'<article class="social widget">{body}</article>',
+        f'<div class="post category-reviews">{body}</div><p><a href=#>Top</a></p>', f'<div class="elementor-widget-container">{body}</div><p><a href=#>Top</a></p>',
+        f'<main><div class="elementor-widget-container">{body}</div>{reply}</main>', f'<div class="widget"><article>{body}</article></div>',
+        f'<main><article class="reviews">{body}<div class="ad">Buy!</div></article>{reply}</main>',
+    ):
+        assert html_text.main_text(menu + page + end) == want, page
+    links = "<h2><a href=#a>Part</a></h2><ul><li><a href=/s>A source</a></li></ul>"
+    assert html_text.main_text(f"{menu}<article>{body}{links}</article>{end}") == f"{want}\n\nPart\n\nA source"
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>"
+    assert html_text.main_text(f"<p>Let {formula}, so that it holds.</p>") == "Let x=1, so that it holds."
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>" + "päge " * 300
     rows = [(1, "http://a/1", long), (2, None, long), (3, "http://a/ 3\r\nX: y", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "a\r\n\r\nb\r\n\r\n")]
