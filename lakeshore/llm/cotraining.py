@@ -1,9 +1,10 @@
 """Document quality by co-training two classifiers on separate views.
 
 One classifier sees the words and marks of the text, the other the document's
-metadata and layout.  Each labels the documents it is most sure of for the
-other to learn from, over a few rounds.  Both are then calibrated on labelled
-rows that neither learned from, and their log-odds are added up.
+metadata and layout.  In each of a few rounds each judges all documents without
+a label, and the other learns from those it is most sure of.  Both are then
+calibrated on labelled rows that neither learned from, and their log-odds are
+added up.
 """
 
 from __future__ import annotations
@@ -25,16 +26,15 @@ from lakeshore.llm.storage import stored
 class CoTraining:
     """Settings of the training; every document is scored whatever they are.
 
-    At most ``most_labelled`` labelled and ``most_unlabelled`` other documents
-    take part in the training, those with the smallest hashes of their ids.
-    One labelled row in ``held_out`` calibrates.  In each of ``rounds`` rounds a
-    view passes on the documents that it puts beyond ``sure``.  A document is
-    kept unless its score is below the limit that rejects a share ``most_lost``
-    of good labelled rows.
+    At most ``most_labelled`` labelled documents take part in the training,
+    those with the smallest hashes of their ids, and all without a label.  One
+    labelled row in ``held_out`` calibrates.  In each of ``rounds`` rounds a view
+    passes on the documents that it puts beyond ``sure``.  A document is kept
+    unless its score is below the limit that rejects a share ``most_lost`` of
+    good labelled rows.
     """
 
     most_labelled: int = 12_000
-    most_unlabelled: int = 6_000
     held_out: int = 4
     rounds: int = 2
     sure: float = 0.98
@@ -105,19 +105,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: CoTraining, id_column
     truth = labels.select(id_column, F.col("good").cast("double")).dropna().dropDuplicates([id_column])
     order = F.xxhash64(id_column)
     labelled = truth.join(docs.select(id_column), id_column, "left_semi").orderBy(order, id_column).limit(how.most_labelled)
-    others = docs.select(id_column).join(truth, id_column, "left_anti").orderBy(order, id_column).limit(how.most_unlabelled)
-    drawn = labelled.unionByName(others.withColumn("good", F.lit(None).cast("double")))
-    # Both samples are bounded by the settings, so they can be sent to every executor.
-    sample = add_views(needed.join(F.broadcast(drawn), id_column), text, how.buckets)
-    sample = stored(sample.withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(how.held_out)) == 0).coalesce(8), "training")
-    known = sample.where("good IS NOT NULL")
+    marked = truth.join(labelled.select(id_column, F.lit(True).alias("drawn")), id_column, "left")
+    marked = marked.select(id_column, F.when(F.col("drawn"), F.col("good")).alias("good"), F.lit(True).alias("has_label"))
+    views = stored(add_views(needed.join(marked, id_column, "left"), text, how.buckets), "views")
+    known = views.where("good IS NOT NULL").withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(how.held_out)) == 0)
+    known = stored(known.repartition(8), "training")
     kinds = known.groupBy("held_out").agg(F.countDistinct("good").alias("kinds")).where("kinds = 2").count()
     if kinds < 2:
         return docs.select(id_column, F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
 
     teachable = known.where("NOT held_out")
     models = {view: _fit(teachable, view) for view in ("text_view", "layout_view")}
-    pool = sample.where("good IS NULL")
+    pool = views.where("has_label IS NULL").withColumn("held_out", F.lit(False))
     for _ in range(how.rounds):
         taught = {}
         for view, other in (("text_view", "layout_view"), ("layout_view", "text_view")):
@@ -133,9 +132,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: CoTraining, id_column
 
     tested = margins(known.where("held_out"))
     odds = _calibrated(tested, "text_odds") + _calibrated(tested, "layout_odds")
-    scored = margins(add_views(needed, text, how.buckets)).select(id_column, (1 / (1 + F.exp(-odds))).alias("score"))
+    scored = margins(views).select(id_column, (1 / (1 + F.exp(-odds))).alias("score"))
     scored = stored(scored, "scores")
-    learned = sample.where("good IS NOT NULL AND NOT held_out").select(id_column)
+    learned = teachable.select(id_column)
     fresh = scored.join(truth.where("good = 1"), id_column, "left_semi").join(learned, id_column, "left_anti")
     limit = calibrated_limit(fresh.withColumn("anomaly", 1 - F.col("score")), F.lit(True), how.most_lost)
     return scored.withColumn("kept", 1 - F.col("score") < max(limit, 0.5))

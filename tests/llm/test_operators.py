@@ -226,6 +226,21 @@ def test_cotraining_scores_unseen_documents(spark):
     assert len(unseen) == 180 and sum(right) >= 0.95 * len(right)
 
 
+def test_cotraining_learns_from_all_documents_without_a_label(spark, monkeypatch):
+    docs, labels = quality_rows(spark)
+    copies = docs.crossJoin(spark.range(1, 21)).withColumn("doc_id", F.col("doc_id") + 1000 * F.col("id")).drop("id")
+    learned, fit = [], cotraining._fit
+
+    def counted(rows, view):
+        learned.append(rows.count())
+        return fit(rows, view)
+
+    monkeypatch.setattr(cotraining, "_fit", counted)
+    scores = cotraining.score_quality(docs.unionByName(copies), labels.withColumnRenamed("quality", "good"), cotraining.CoTraining())
+    assert scores.count() == 21 * 360
+    assert min(learned[2:]) > 0.9 * 20 * 360
+
+
 def test_license_places_and_templates(spark, odd_texts):
     wrapped = license_scan.TEMPLATES["mit"].replace(" ", "\n * ")
     texts = odd_texts + ["Under the MIT-License and the mit license.", "x " * 500 + wrapped, "the apache helicopter license"]
