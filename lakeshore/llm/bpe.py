@@ -39,7 +39,7 @@ MOST_KEPT_WORDS = 800_000
 _NEVER = 1 << 60
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """The bytes that byte-level vocabularies write as printable characters."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
@@ -51,7 +51,7 @@ class TokenAutomaton:
 
     def __init__(self, definition: bytes):
         tokenizer = json.loads(definition)
-        model, byte_of = tokenizer["model"], _byte_of_character()
+        model, byte_of = tokenizer["model"], byte_of_character()
 
         def bytes_of(token: str) -> bytes:
             return bytes(byte_of[c] for c in token)

@@ -16,11 +16,16 @@ from lakeshore.llm import (
     near_dup,
     personal_data,
     rule_forest,
+    token_links,
+    url_rules,
     warc,
 )
 from lakeshore.llm.storage import new_folder
 from lakeshore.sources.tables import read_table
 
+#: Sites that the corpus leaves out, with the parts that it takes all the same: host, path and verdict.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their three-word shingles, one document of each kept."""
@@ -91,3 +96,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass and block of every use of a document in the mix of sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs, mixing.Mix()).select("doc_id", "source", "mix_pass", "mix_block")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, site rule and verdict of every page's URL."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.createDataFrame(SITE_RULES, url_rules.RULE_SCHEMA)).drop("url")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in every document.
+
+    Both tokenizer files are in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = token_links.TokenizerPair.from_files(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return token_links.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizers)
