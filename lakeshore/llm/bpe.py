@@ -1,27 +1,25 @@
-"""Byte-pair encoding of whole texts through a deterministic automaton over tokens.
-
-A token sequence is the encoding of a word exactly when the automaton accepts
-it: its states are tokens, and it may step from one token to the next unless
-some merge would have joined bytes across the border between them.
-
-The automaton grows by one gadget per merge, in order of priority.  Merging
-``u v`` into ``w`` adds an arc for ``w`` that enters like ``u`` and leaves like
-``v``, and from then on closes the step from ``u`` to ``v``.  So every token keeps
-the pieces that stood at its left and right edge while it was being merged,
-with the merge that ended each; a step is closed when two edge pieces that
-stood at the same time have a merge of their own.  Steps are looked up in a
-table that fills as they are first taken.
-
-A word has one encoding, so the first way through the automaton that reads all
-of it is the right one.  Encoding tries long tokens first and steps back where
-it gets stuck, never twice to the same position.  Decoding emits the bytes of
-each token's arc.
+"""Byte-pair encoding of whole texts through a deterministic automaton.
+
+Two tokens may stand next to each other in an encoding unless some merge would
+have joined bytes across the border between them.  A word has exactly one encoding,
+and so has every prefix of it, so reading a word from left to right settles the last token
+of each prefix for good.
+
+The automaton is compiled from the merges.  Each merge, in order of priority, adds a
+gadget: an arc for the joined token that enters like its first part and leaves like its
+second, from then on in place of the step between the two.  Its states are the
+beginnings of tokens.  A state knows the longest token that ends in it, and a token the next
+shorter one that ends like it; the first of these that may follow the token before it is the
+one.  Steps between tokens are looked up in a table, which holds those that texts have taken.
+
+Decoding emits the bytes of each token's arc, for which a list of labels is enough.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import sys
 from array import array
 from collections.abc import Iterator
 
@@ -34,8 +32,11 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose encodings a Python worker keeps from one text to the next.
-MOST_KEPT_WORDS = 800_000
+#: Bytes of memory for the encodings of words that a Python worker keeps from one text to the next.
+KEPT_WORD_BYTES = 64 << 20
+#: Steps between tokens that a Python worker keeps, at about 100 bytes each.
+KEPT_STEPS = 500_000
+_ENTRY_BYTES = 100
 _NEVER = 1 << 60
 
 
@@ -46,91 +47,125 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class TokenAutomaton:
-    """Encoder and decoder compiled from a byte-level tokenizer definition (JSON)."""
+def token_labels(definition: bytes) -> list[bytes]:
+    """The bytes of every token id of a byte-level tokenizer definition (JSON), special tokens as written."""
+    tokenizer, byte_of = json.loads(definition), byte_of_character()
+    labels = {i: bytes(byte_of[c] for c in t) for t, i in tokenizer["model"]["vocab"].items() if all(c in byte_of for c in t)}
+    labels |= {t["id"]: t["content"].encode() for t in tokenizer["added_tokens"]}
+    return [labels.get(i, b"") for i in range(max(labels) + 1)]
 
-    def __init__(self, definition: bytes):
-        tokenizer = json.loads(definition)
-        model, byte_of = tokenizer["model"], byte_of_character()
 
-        def bytes_of(token: str) -> bytes:
-            return bytes(byte_of[c] for c in token)
+class TokenAutomaton:
+    """Encoder compiled from a byte-level tokenizer definition (JSON)."""
 
-        self.ids = {bytes_of(t): i for t, i in model["vocab"].items() if all(c in byte_of for c in t)}
-        self.labels = {i: t for t, i in self.ids.items()}
+    def __init__(self, definition: bytes):
+        tokenizer, labels = json.loads(definition), token_labels(definition)
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
-        self.labels |= {i: t.encode() for t, i in self.special.items()}
         self._split = regex.compile(SPLIT)
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._merges: dict[tuple[int, int], int] = {}
-        # Edge pieces of each token, oldest first, and the merge that ended each.
-        self._left = {i: ([i], [_NEVER]) for i in self.labels}
-        self._right = {i: ([i], [_NEVER]) for i in self.labels}
-        for rank, pair in enumerate(model["merges"]):
-            self._add_gadget(rank, *(bytes_of(t) for t in (pair if isinstance(pair, list) else pair.split(" "))))
-        self._steps: dict[tuple[int, int], bool] = {}
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            lengths.setdefault(token[:3], {1, 2}).add(len(token))
-        self._lengths = {head: tuple(sorted(found, reverse=True)) for head, found in lengths.items()}
+        special = set(self.special.values())
+        ids = {label: i for i, label in enumerate(labels) if label and i not in special}
+        self._lengths = [len(label) for label in labels]
+        # The parts that a token was merged from and the rank of that merge; single bytes have none.
+        self._first, self._second = array("i", range(len(labels))), array("i", range(len(labels)))
+        self._made = array("q", [-1]) * len(labels)
+        self._merges: dict[int, int] = {}
+        byte_of = byte_of_character()
+        for rank, pair in enumerate(tokenizer["model"]["merges"]):
+            self._add_gadget(rank, *(ids[bytes(byte_of[c] for c in t)] for t in (pair if isinstance(pair, list) else pair.split(" "))), ids, labels)
+        self._add_states(ids)
+        self._steps: dict[int, bool] = {}
         self._known = _Encodings(self)
 
-    def _add_gadget(self, rank: int, u: bytes, v: bytes) -> None:
-        first, second, joined = self.ids[u], self.ids[v], self.ids[u + v]
-        self._merges[first, second] = rank
-        for edges, inner in ((self._left, first), (self._right, second)):
-            pieces, ends = edges[inner]
-            edges[joined] = ([*pieces, joined], [*ends[:-1], rank, _NEVER])
+    def _add_gadget(self, rank: int, first: int, second: int, ids: dict[bytes, int], labels: list[bytes]) -> None:
+        joined = ids[labels[first] + labels[second]]
+        self._merges[first << 32 | second] = rank
+        if self._made[joined] < 0:
+            self._first[joined], self._second[joined], self._made[joined] = first, second, rank
+
+    def _add_states(self, ids: dict[bytes, int]) -> None:
+        """Number the beginnings of tokens and lay down the arcs between them."""
+        arcs, token_of = {}, [-1]
+        for label, token in ids.items():
+            state = 0
+            for byte in label:
+                following = arcs.get(state << 8 | byte)
+                if following is None:
+                    following = arcs[state << 8 | byte] = len(token_of)
+                    token_of.append(-1)
+                state = following
+            token_of[state] = token
+        # Without an arc for a byte, a state continues like the longest shorter beginning that ends it.
+        shorter_state, ending = array("i", [0]) * len(token_of), array("i", [-1]) * len(token_of)
+        shorter_token = array("i", [-1]) * len(self._lengths)
+        for arc in sorted(arcs, key=self._depths(arcs).__getitem__):
+            state, byte, following = arc >> 8, arc & 255, arcs[arc]
+            back = shorter_state[state]
+            while state and back and back << 8 | byte not in arcs:
+                back = shorter_state[back]
+            shorter_state[following] = arcs.get(back << 8 | byte, 0) if state else 0
+            ending[following] = ending[shorter_state[following]]
+            if token_of[following] >= 0:
+                shorter_token[token_of[following]] = ending[following]
+                ending[following] = token_of[following]
+        self._arcs, self._shorter_state, self._ending, self._shorter_token = arcs, shorter_state, ending, shorter_token
+
+    @staticmethod
+    def _depths(arcs: dict[int, int]) -> dict[int, int]:
+        depth, found = {0: 0}, {}
+        for arc, following in arcs.items():  # an arc comes after those that lead to it
+            found[arc] = depth[following] = depth[arc >> 8] + 1
+        return found
 
     def may_follow(self, before: int, after: int) -> bool:
-        """Whether an encoding can have token ``after`` right behind ``before``."""
-        known = self._steps.get((before, after))
-        if known is None:
-            known = self._steps[before, after] = self._is_open(before, after)
-        return known
-
-    def _is_open(self, before: int, after: int) -> bool:
-        (rights, right_ends), (lefts, left_ends) = self._right[before], self._left[after]
-        i = j = 0
+        """Whether an encoding can have token ``after`` right behind ``before``.
+
+        Goes back through the merges that made the two, latest first, and looks for
+        one that would have joined the pieces at the border while both were there.
+        """
+        before_end = after_end = _NEVER
+        merges, made = self._merges, self._made
         while True:
             # Of equal merges the leftmost goes first: inside ``before``, then across, then inside ``after``.
-            rank = self._merges.get((rights[i], lefts[j]), _NEVER)
-            if rank < right_ends[i] and rank <= left_ends[j] and rank != _NEVER:
+            rank = merges.get(before << 32 | after, _NEVER)
+            if rank < before_end and rank <= after_end:
                 return False
-            if right_ends[i] == left_ends[j] == _NEVER:
-                return True
-            if right_ends[i] <= left_ends[j]:
-                i += 1
+            if made[before] > made[after]:
+                before_end, before = made[before], self._second[before]
+            elif made[after] >= 0:
+                after_end, after = made[after], self._first[after]
             else:
-                j += 1
+                return True
 
     def encode_word(self, word: bytes) -> array:
         """Token ids of one pre-split word."""
-        ids, lengths, steps = self.ids, self._lengths, self._steps
-        found, ends, untried = array("i"), [0], [iter(lengths.get(word[:3], (2, 1)))]
-        closed = set()  # positions from which the rest of the word can't be encoded
-        while ends[-1] < len(word):
-            start = ends[-1]
-            for length in untried[-1]:
-                end = start + length
-                token = ids.get(word[start:end]) if end <= len(word) and end not in closed else None
-                if token is None:
-                    continue
-                if found:
-                    is_open = steps.get((found[-1], token))
-                    if is_open is None:
-                        is_open = self.may_follow(found[-1], token)
-                    if not is_open:
-                        continue
-                found.append(token)
-                ends.append(end)
-                untried.append(iter(lengths.get(word[end : end + 3], (2, 1))))
-                break
-            else:
-                closed.add(start)
-                found.pop()
-                ends.pop()
-                untried.pop()
+        arcs, shorter_state, ending, shorter_token = self._arcs, self._shorter_state, self._ending, self._shorter_token
+        lengths, steps = self._lengths, self._steps
+        last, state = [-1], 0
+        for end, byte in enumerate(word, 1):
+            following = arcs.get(state << 8 | byte)
+            while following is None:
+                state = shorter_state[state]
+                following = arcs.get(state << 8 | byte)
+            state = following
+            token = ending[state]
+            while True:
+                before = last[end - lengths[token]]
+                if before < 0:
+                    break
+                step = before << 32 | token
+                is_open = steps.get(step)
+                if is_open is None:
+                    is_open = steps[step] = self.may_follow(before, token)
+                if is_open:
+                    break
+                token = shorter_token[token]
+            last.append(token)
+        found, end = array("i"), len(word)
+        while end:
+            found.append(last[end])
+            end -= lengths[last[end]]
+        found.reverse()
         return found
 
     def encode(self, text: str) -> bytes:
@@ -142,28 +177,29 @@ class TokenAutomaton:
                 found.append(array("i", [self.special[part]]).tobytes())
             else:
                 found.extend(map(self._known.__getitem__, self._split.findall(part)))
-        if len(self._known) > MOST_KEPT_WORDS:
-            self._known.clear()
         return b"".join(found)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.labels.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 class _Encodings(dict):
-    """Token ids by word, worked out when a word is first asked for."""
+    """Token ids by word, worked out when a word is first asked for; forgotten when they take too much memory."""
 
     def __init__(self, automaton: TokenAutomaton):
         super().__init__()
-        self._automaton = automaton
+        self._automaton, self._size = automaton, 0
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = self._automaton.encode_word(word.encode()).tobytes()
+        found = self._automaton.encode_word(word.encode()).tobytes()
+        self._size += sys.getsizeof(word) + sys.getsizeof(found) + _ENTRY_BYTES
+        if self._size > KEPT_WORD_BYTES:
+            self.clear()
+            self._size = 0
+        if len(self._automaton._steps) > KEPT_STEPS:
+            self._automaton._steps.clear()
+        self[word] = found
         return found
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _compiled(definition: bytes) -> TokenAutomaton:
     return TokenAutomaton(definition)
 
@@ -189,15 +225,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", i
     return docs.mapInArrow(run, docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema)
 
 
+def decode(ids: np.ndarray, labels: list[bytes]) -> str:
+    """Text of token ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(map(labels.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with a column ``text`` added: what its token ids stand for.  Null ids give an empty text."""
     with open(tokenizer_file, "rb") as file:
-        definition = file.read()
+        labels = token_labels(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _compiled(definition)
         for batch in batches:
-            texts = [automaton.decode(row.values.to_numpy()) if row.is_valid else "" for row in batch.column(ids)]
+            texts = [decode(row.values.to_numpy(), labels) if row.is_valid else "" for row in batch.column(ids)]
             yield batch.append_column(text, pa.array(texts, pa.string()))
 
     return docs.mapInArrow(run, docs.withColumn(text, F.lit("")).schema)
