@@ -258,7 +258,8 @@ def align_tokenizers(
     """
     index = index_pairs(docs, tokenizers, id_column, text, chunk_links)
     scores = pair_counts(index).select("a", "b", F.col("links").alias("score"), "is_best")
-    postings = index.where("a IS NOT NULL").select("chunk", "a", "b", "words", "masks").join(scores, ["a", "b"])
+    # Merged whatever the number of pairs, so that the plan for a small corpus tells what a large one takes.
+    postings = index.where("a IS NOT NULL").select("chunk", "a", "b", "words", "masks").join(scores.hint("merge"), ["a", "b"])
     documents = index.where("a IS NULL").select("chunk", "id", "place", *_COUNTS, "groups_sha256")
     kind = index.schema["id"].dataType.simpleString()
     columns = [*_COUNTS, "n_best", "count_sum"]
