@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, silver_orders
+from lakeshore.operators.asof import join_valid_at
 from lakeshore.operators.merge import apply_changes, valid_changes
 from lakeshore.plans.history import CustomerHistory
 from lakeshore.schema import CUSTOMER_ATTRIBUTES
@@ -56,6 +58,19 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.merge(snapshot, applicable_changes(spark, data_dir))
 
 
+def order_customer_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver order with the customer record that was valid when it was placed.
+
+    Orders carry a copy of the customer as the shop knew it, often with typing errors;
+    the record comes from the version history instead.
+    """
+    orders = silver_orders(spark, data_dir).select("order_id", "order_date", "customer_id")
+    history = customer_scd2_history(spark, data_dir)
+    return join_valid_at(
+        orders, history, "customer_id", "order_date", "valid_from", "valid_to", "version", ["version", *CUSTOMER_ATTRIBUTES]
+    )
+
+
 _CHANGES_SQL = """
 ch AS (
     SELECT change_seq, customer_id, upper(op) AS op, changed_at,
@@ -135,3 +150,13 @@ SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY p))::I
     valid_to IS NULL AS is_current
 FROM v WHERE opens
 """
+
+#: Silver orders with the customer version valid at their time (DuckDB).
+ORDER_CUSTOMER_ASOF_SQL = f"""
+WITH o AS (SELECT row_number() OVER () AS n, order_id, order_date, customer_id FROM ({CLEAN_ORDERS_SILVER_SQL})),
+h AS (SELECT * FROM ({CUSTOMER_SCD2_HISTORY_SQL}))
+SELECT o.order_id, o.order_date, o.customer_id, h.version, h.customer_name, h.customer_email, h.customer_city, h.customer_state
+FROM o LEFT JOIN h ON h.customer_id = o.customer_id AND h.valid_from <= o.order_date
+    AND (h.valid_to IS NULL OR h.valid_to > o.order_date)
+QUALIFY row_number() OVER (PARTITION BY o.n ORDER BY h.version DESC) = 1
+"""

@@ -92,3 +92,13 @@ def job_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def run_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A new output folder for one run of a job, so results handed out earlier stay readable."""
     return job_output(spark, data_dir, *parts, f"run-{uuid.uuid4().hex}")
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the shared workspace and read it back.
+
+    Later steps start from files that survive lost executors, and what several of them need is computed once.
+    """
+    folder = workspace(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

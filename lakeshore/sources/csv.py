@@ -5,7 +5,8 @@ Two Spark CSV defaults damage dirty text: the writer trims outer white space
 NULL.  Writers here keep white space and quote empty strings; readers keep
 white space, read a quoted empty string as ``''`` and an empty field as NULL,
 and use ``"`` as the escape so quotes are doubled on disk as in RFC 4180.
-Schemas are declared, so no read pays for an inference pass.  Readers accept
+Schemas are declared, so no read pays for an inference pass, except with
+:func:`read_csv_inferred`.  Readers accept
 newlines inside quoted values, which makes each file one read task; writers
 therefore cap the rows per part file so reads stay parallel at any size.
 """
@@ -63,10 +64,55 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV and infer column types (an extra pass over the data)."""
-    opts = dict(READ_OPTIONS, inferSchema="true")
-    return _restore_empty_strings(spark.read.options(**opts).csv(path))
+def _inferable() -> list[tuple[str, T.DataType]]:
+    """Types that a column can be found to have, narrowest first, with the pattern of their values."""
+    return [
+        ("^[+-]?[0-9]+\\z", T.LongType()),
+        ("^(?:[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\\z", T.DoubleType()),
+        ("^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\\.[0-9]{1,6})?\\z", T.TimestampNTZType()),
+    ]
+
+
+def infer_types(text: DataFrame) -> dict[str, T.DataType | None]:
+    """The narrowest type that every value of each text column has; None for a column without values.
+
+    Whole numbers are BIGINT, numbers of any kind DOUBLE, date-times without a zone
+    TIMESTAMP_NTZ, and everything else STRING.  All values count, and none of it depends on the
+    session's time zone.  One row of results reaches the driver.
+    """
+    kinds, checks = _inferable(), []
+    for k, name in enumerate(text.columns):
+        column = F.col(f"`{name}`")
+        checks.append(F.count(column).alias(f"n_{k}"))
+        for j, (pattern, kind) in enumerate(kinds):
+            # Numbers too large for BIGINT match its pattern, but are no values of it.
+            fits = column.rlike(pattern) & column.try_cast(kind).isNotNull()
+            checks.append(F.bool_and(F.when(column.isNotNull(), fits)).alias(f"is_{k}_{j}"))
+    found = text.agg(*checks).first()
+    return {
+        name: next((kind for j, (_, kind) in enumerate(kinds) if found[f"is_{k}_{j}"]), T.StringType()) if found[f"n_{k}"] else None
+        for k, name in enumerate(text.columns)
+    }
+
+
+def read_csv_inferred(spark: SparkSession, path: str, hints: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files without a declared schema: names from the header, types from all values.
+
+    Empty fields are NULL, quoted or not.  Everything else in a text survives, outer spaces included.  All
+    files must have the same header; one that differs is an error.
+
+    ``hints`` settles what values can't tell: a column without any value gets its type
+    there (else STRING), and one that is STRING there stays text even if every value
+    looks like a number or a time.  Other types in ``hints`` don't matter.
+    """
+    options = READ_OPTIONS | {"emptyValue": "", "enforceSchema": "false", "inferSchema": "false"}
+    raw = spark.read.options(**options).csv(path)
+    text = raw.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns))
+    hinted = {f.name: f.dataType for f in hints or []}
+    open_ones = text.select(*(F.col(f"`{c}`") for c in text.columns if not isinstance(hinted.get(c), T.StringType)))
+    found = infer_types(open_ones) if open_ones.columns else {}
+    types = {c: found.get(c) or hinted.get(c, T.StringType()) for c in text.columns}
+    return text.select(*(F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in types.items()))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS
-from lakeshore.sources.csv import publish_csv, read_csv, write_csv
+from lakeshore.sources.csv import publish_csv, read_csv, read_csv_inferred, write_csv
 from lakeshore.sources.parquet import read_parquet_tables, write_parquet_tables
 from lakeshore.sources.partner import parse_csv_lines, parsed_orders, read_order_csv_files, read_order_csv_glob
 from tests.rows import feed, order
@@ -130,12 +131,43 @@ def test_partner_lines_are_all_accounted_for(spark, sf_dir):
     assert quarantined.where("reason IS NULL").count() == 0
 
 
-def test_read_csv_inferred(spark, tmp_path):
-    from lakeshore.sources.csv import read_csv_inferred
+def _typed(df):
+    return {f.name: f.dataType.simpleString() for f in df.schema}
 
-    df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "")], "id int, price double, name string")
-    write_csv(df, str(tmp_path / "inferred"))
-    back = read_csv_inferred(spark, str(tmp_path / "inferred"))
-    types = dict(back.dtypes)
-    assert types["id"] == "int" and types["price"] == "double" and types["name"] == "string"
-    assert sorted(back.collect(), key=lambda r: r["id"]) == [(1, 2.5, "a"), (2, None, "")]
+
+def test_read_csv_inferred_finds_types_in_all_files(spark, tmp_path):
+    first = "a,b,c,d,e,f,g\n1,1,2025-03-01 10:00:00,1,,12,\n-2,2.5,2025-03-01 10:00:00.123456,x,,007,\n"
+    second = 'a,b,c,d,e,f,g\n3,1e3,,"say ""hi"", ok",,99999999999999999999,\n3,1e3,, 5 ,"",1,\n'
+    (tmp_path / "1.csv").write_text(first, encoding="utf-8")
+    (tmp_path / "2.csv").write_text(second, encoding="utf-8")
+    back = read_csv_inferred(spark, str(tmp_path), T.StructType([T.StructField("g", T.DateType())]))
+    assert _typed(back) == {"a": "bigint", "b": "double", "c": "timestamp_ntz", "d": "string", "e": "string", "f": "double", "g": "date"}
+    rows = sorted(back.select("a", "b", "c", "d", "e").collect(), key=repr)
+    assert [tuple(r) for r in rows] == [
+        (-2, 2.5, dt.datetime(2025, 3, 1, 10, 0, 0, 123456), "x", None), (1, 1.0, dt.datetime(2025, 3, 1, 10), "1", None),
+        (3, 1000.0, None, " 5 ", None), (3, 1000.0, None, 'say "hi", ok', None),
+    ]
+
+
+def test_read_csv_inferred_keeps_hinted_text(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("name,n\n0012,0012\n2025-01-01 00:00:00,5\n", encoding="utf-8")
+    hints = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.TimestampNTZType())])
+    back = read_csv_inferred(spark, str(tmp_path), hints)
+    assert sorted(map(tuple, back.collect())) == [("0012", 12), ("2025-01-01 00:00:00", 5)]
+
+
+def test_read_csv_inferred_ignores_the_time_zone(spark, tmp_path):
+    # This hour doesn't exist in New York, where clocks go forward.
+    (tmp_path / "1.csv").write_text("at\n2025-03-09 02:30:00\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert read_csv_inferred(spark, str(tmp_path)).first()["at"] == dt.datetime(2025, 3, 9, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_read_csv_inferred_without_records(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n", encoding="utf-8")
+    back = read_csv_inferred(spark, str(tmp_path))
+    assert _typed(back) == {"a": "string", "b": "string"} and back.count() == 0
