@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, silver_orders
+from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, order_feed, silver_orders
 from lakeshore.operators.asof import join_valid_at
-from lakeshore.operators.merge import apply_changes, valid_changes
-from lakeshore.plans.history import CustomerHistory
+from lakeshore.operators.merge import valid_changes
+from lakeshore.plans.erasure import PERSONAL_COLUMNS, deleted_customers, write_erased
+from lakeshore.plans.history import CustomerHistory, CustomerMaster
+from lakeshore.plans.orders import clean_orders
 from lakeshore.schema import CUSTOMER_ATTRIBUTES
 from lakeshore.session import job_output
 from lakeshore.sources.tables import read_table
@@ -34,16 +36,22 @@ def applicable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master after the whole change feed: inserts, updates and deletes.
 
-    The new master is written under customers/master, replacing the previous
-    version; recomputing from the snapshot and the feed makes a rerun give the
-    same master.
+    The master is a stored table under customers/current.  A run applies the changes that it doesn't
+    have yet, so a rerun gives the same master.
     """
-    master = apply_changes(
-        shoppers_master(spark, data_dir), applicable_changes(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES
-    )
-    path = job_output(spark, data_dir, "customers", "master")
-    master.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    master = CustomerMaster(job_output(spark, data_dir, "customers", "current"))
+    merged = master.merge(shoppers_master(spark, data_dir), applicable_changes(spark, data_dir))
+    return merged.where("NOT deleted").drop("deleted")
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders without the personal data of customers who were deleted and didn't come back.
+
+    The orders are cleaned straight into the erased table, so the run leaves no copy that still names them.
+    """
+    changes, _ = valid_changes(read_table(spark, data_dir, "shopper_updates"))
+    gone = deleted_customers(changes, upsert_customer_master(spark, data_dir))
+    return write_erased(clean_orders(order_feed(spark, data_dir)), gone, job_output(spark, data_dir, "erased"))
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +168,15 @@ FROM o LEFT JOIN h ON h.customer_id = o.customer_id AND h.valid_from <= o.order_
     AND (h.valid_to IS NULL OR h.valid_to > o.order_date)
 QUALIFY row_number() OVER (PARTITION BY o.n ORDER BY h.version DESC) = 1
 """
+
+_ERASED = ", ".join(f"CASE WHEN gone.customer_id IS NULL THEN o.{c} END AS {c}" for c in PERSONAL_COLUMNS)
+
+#: Silver orders without the personal data of deleted customers (DuckDB).
+ERASE_DELETED_CUSTOMERS_SQL = f"""
+WITH gone AS (
+    SELECT DISTINCT customer_id FROM shopper_updates
+    WHERE upper(op) = 'D' AND customer_id NOT IN (SELECT customer_id FROM ({UPSERT_CUSTOMER_MASTER_SQL}) WHERE customer_id IS NOT NULL)
+)
+SELECT o.* REPLACE ({_ERASED}), gone.customer_id IS NOT NULL AS erased
+FROM ({CLEAN_ORDERS_SILVER_SQL}) o LEFT JOIN gone ON gone.customer_id = o.customer_id
+"""

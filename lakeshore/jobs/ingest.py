@@ -146,7 +146,8 @@ def _typed_sql(raw: str, sql_type: str) -> str:
 
 _RAW = "fields[list_position(header, '{c}')]"
 
-_CLASSIFIED_SQL = f"""
+#: Every partner line with its typed fields and what is wrong with it (DuckDB).
+CLASSIFIED_SQL = f"""
 WITH l AS (SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS body FROM csv_lines),
 f AS (
     SELECT file_path, line_no, body = '' AS blank,
@@ -176,11 +177,12 @@ SELECT * FROM t
 
 #: Typed order rows parsed from the partner lines (DuckDB).
 INGEST_PARTNER_CSV_SQL = (
-    f"SELECT {', '.join(_TYPES)}, file_path, line_no FROM ({_CLASSIFIED_SQL}) "
+    f"SELECT {', '.join(_TYPES)}, file_path, line_no FROM ({CLASSIFIED_SQL}) "
     "WHERE line_no > 1 AND NOT blank AND header_ok AND well_formed AND n_fields = 17 AND NOT bad_value"
 )
 
-_BOTH_SOURCES = (
+#: Order rows of the shop and the partner (DuckDB).
+BOTH_SOURCES_SQL = (
     "SELECT *, 'shop' AS source FROM order_feed UNION ALL "
     f"SELECT {', '.join(_TYPES)}, file_path AS source_file, NULL::TIMESTAMP AS landed_at, 'partner' AS source "
     f"FROM ({INGEST_PARTNER_CSV_SQL})"
@@ -189,7 +191,7 @@ _BOTH_SOURCES = (
 #: One silver table over the shop feed and the parsed partner rows (DuckDB).
 CLEAN_ALL_SOURCES_SQL = (
     "WITH staged AS ("
-    + STAGED_TEMPLATE_SQL.replace("{deduped}", DEDUPE_BY_KEY_SQL.replace("FROM order_feed", f"FROM ({_BOTH_SOURCES})"))
+    + STAGED_TEMPLATE_SQL.replace("{deduped}", DEDUPE_BY_KEY_SQL.replace("FROM order_feed", f"FROM ({BOTH_SOURCES_SQL})"))
     + f") SELECT {ORDER_SELECT_SQL}, source FROM staged "
     "WHERE quantity_ok AND order_date_ok AND clean_email IS NOT NULL"
 )

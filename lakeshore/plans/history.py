@@ -1,21 +1,22 @@
-"""Customer version history maintained by merge.
+"""Customer tables maintained by merge: the version history and the current master.
 
-The history table is kept in numbered versions (``v=<n>``) next to a log of
-the changes already applied.  A run takes the changes not yet in the log,
-recomputes the history of just the customers they touch and of those new in the
+A table is kept in numbered versions (``v=<n>``) next to a log of the changes
+already applied.  A run takes the changes not yet in the log,
+recomputes just the customers they touch and those new in the
 snapshot (from their snapshot row and all their logged and new changes, in
 ``change_seq`` order) and writes the next version: the untouched customers' rows
 as they were plus the recomputed ones.  A run with nothing new writes nothing.  The version is written before the log is extended, and
 readers take the highest complete version, so a stop at any point leaves a
-consistent table and a rerun with no new changes gives the same history.
+consistent table and a rerun with no new changes gives the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
-from lakeshore.operators.merge import merge_by_key, scd2_history
+from lakeshore.operators.merge import apply_changes, merge_by_key, scd2_history
 from lakeshore.schema import CUSTOMER_ATTRIBUTES
 
 
@@ -36,14 +37,21 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(done)
 
 
-class CustomerHistory:
-    """Versioned type-2 history of the customer master, merged change by change set."""
+class MergedCustomers:
+    """A customer table that takes only the changes it doesn't have yet."""
+
+    #: Folder of the table's versions.
+    name = "table"
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.tables = f"{self.root}/history"
+        self.tables = f"{self.root}/{self.name}"
         self.log = f"{self.root}/applied_changes"
 
+    def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table's rows of some customers, from their snapshot rows and all their changes."""
+        raise NotImplementedError
+
     def current(self, spark: SparkSession) -> DataFrame | None:
         versions = _versions(spark, self.tables)
         if not versions:
@@ -57,7 +65,7 @@ class CustomerHistory:
         return spark.read.schema(like.schema).parquet(self.log)
 
     def merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply ``changes`` (valid, one row per change_seq) and customers not seen before; return the history."""
+        """Apply ``changes`` (valid, one row per change_seq) and customers not seen before; return the table."""
         spark = changes.sparkSession
         applied = self._applied(spark, changes)
         new = changes.join(applied.select("change_seq"), "change_seq", "left_anti")
@@ -70,10 +78,10 @@ class CustomerHistory:
                 return current
         history_changes = applied.unionByName(new).join(touched, "customer_id", "left_semi")
         start = snapshot.join(touched, "customer_id", "left_semi")
-        recomputed = scd2_history(start, history_changes, "customer_id", CUSTOMER_ATTRIBUTES)
+        recomputed = self.rebuild(start, history_changes)
         if current is None:
             untouched_start = snapshot.join(touched, "customer_id", "left_anti")
-            base = scd2_history(untouched_start, changes.limit(0), "customer_id", CUSTOMER_ATTRIBUTES)
+            base = self.rebuild(untouched_start, changes.limit(0))
             merged = base.unionByName(recomputed)
         else:
             merged = merge_by_key(current, recomputed, touched, "customer_id")
@@ -82,3 +90,23 @@ class CustomerHistory:
         merged.write.mode("overwrite").parquet(target)
         new.write.mode("append").parquet(self.log)
         return spark.read.parquet(target)
+
+
+class CustomerHistory(MergedCustomers):
+    """Type-2 history: every version of every customer."""
+
+    name = "history"
+
+    def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return scd2_history(snapshot, changes, "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+class CustomerMaster(MergedCustomers):
+    """One row per customer; those removed stay as rows that say ``deleted``."""
+
+    name = "master"
+
+    def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        state = apply_changes(snapshot, changes, "customer_id", CUSTOMER_ATTRIBUTES).withColumn("deleted", F.lit(False))
+        gone = changes.select("customer_id").distinct().join(state.select("customer_id"), "customer_id", "left_anti")
+        return state.unionByName(gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["order_feed", "shoppers", "shopper_updates", "catalog", "csv_lines"]
+TABLES = ["order_feed", "shoppers", "shopper_updates", "catalog", "csv_lines", "partner_files"]
 
 
 def data_root() -> Path:
