@@ -12,12 +12,18 @@ slow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on the executors' disks instead of in their memory, and saves only what changed.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path`` (idempotent)."""
@@ -54,3 +60,22 @@ def latest_per_key(batches: DataFrame, key: str) -> DataFrame:
 def compact(spark: SparkSession, path: str, schema: T.StructType, fold, target: str) -> None:
     """Write the folded table to ``target`` as a single batch 0 (a new table)."""
     write_batch(fold(read_batches(spark, path, schema)), target, 0)
+
+
+def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything that has arrived to ``process``, batch by batch, and stop.
+
+    Groups of a stream hand on those that a batch changed.  State is kept on disk unless the
+    session chooses a state store.
+    """
+    spark = stream.sparkSession
+    chosen = spark.conf.get(_STATE_PROVIDER, None)
+    is_default = chosen is None or chosen.endswith("HDFSBackedStateStoreProvider")
+    if is_default:
+        spark.conf.set(_STATE_PROVIDER, _STATE_ON_DISK)
+    try:
+        writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        if is_default:
+            spark.conf.unset(_STATE_PROVIDER)

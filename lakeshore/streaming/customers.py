@@ -1,24 +1,28 @@
 """Streaming customer master: apply the change feed as changes land.
 
-Changes can land out of order, so a micro-batch never trusts arrival order.
-Each batch appends its valid changes to a change log and recomputes, from
-the log, the full state of just the customers it touched, in ``change_seq``
-order; those rows (or a tombstone for a deleted customer) become the latest
-version of each touched customer.  A late change with a lower ``change_seq``
-therefore cannot overwrite newer state, and a redelivered change applies
+Changes can land out of order, so arrival order never counts.  The changes of
+a customer are kept as state, in Spark's state store, by ranges of 256
+log positions.  A micro-batch looks up only the ranges that its changes fall into, and a customer with
+very many changes is spread over many of them.
+
+Of a range, three changes can still matter to the customer's record: the last one,
+the last deletion, and the first insert or update after that, which may have
+created the customer.  Each batch stores these for the ranges that it touched, and readers apply the latest
+ones to the snapshot in ``change_seq`` order.  A late change with a lower ``change_seq``
+therefore can't overwrite newer state, and a redelivered change applies
 once.  Batches are idempotent partitions, so a restart loses and repeats
 nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.operators.merge import apply_changes, valid_changes
+from lakeshore.operators.merge import OPS, apply_changes
 from lakeshore.schema import CUSTOMER_ATTRIBUTES, MASTER_SCHEMA
-from lakeshore.streaming.batchlog import BATCH, latest_per_key, read_batches, write_batch
+from lakeshore.streaming.batchlog import latest_per_key, read_batches, run_available, write_batch
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -31,7 +35,40 @@ CHANGE_SCHEMA = T.StructType(
     + [T.StructField("landed_at", T.TimestampNTZType())]
 )
 
-_VERSION_SCHEMA = T.StructType(MASTER_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
+#: Log positions whose changes are kept together.
+RANGE = 256
+
+_CHANGE = [f for f in CHANGE_SCHEMA.fields if f.name not in ("customer_id", "landed_at")]
+_RANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("range", T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("first_seq", T.LongType())])),
+        T.StructField("changes", T.ArrayType(T.StructType(_CHANGE))),
+    ]
+)
+
+
+def is_known() -> Column:
+    """Whether a change has an operation that can be applied."""
+    return F.coalesce(F.upper("op").isin(*OPS), F.lit(False))
+
+
+def changes_that_matter(changes: DataFrame) -> DataFrame:
+    """For each ``range`` of log positions of a customer, the ``changes`` that a later one can't outdate.
+
+    Images are kept for the last change only, so the state of a range stays small.
+    """
+    op, bare = F.upper("op"), [F.lit(None).cast("string").alias(c) for c in CUSTOMER_ATTRIBUTES]
+    moves = F.struct("change_seq", op.alias("op"), "changed_at", *bare)
+    image = F.struct("change_seq", op.alias("op"), "changed_at", *CUSTOMER_ATTRIBUTES)
+    first = F.floor(F.col("change_seq") / RANGE) * RANGE
+    found = changes.groupBy(F.struct("customer_id", first.alias("first_seq")).alias("range")).agg(
+        F.max(image).alias("last"), F.collect_set(moves).alias("moves")
+    )
+    deleted = F.array_max(F.filter("moves", lambda m: m["op"] == "D"))
+    found = found.withColumn("deleted", deleted)
+    after = F.filter("moves", lambda m: (m["op"] != "D") & (m["change_seq"] > F.coalesce(F.col("deleted.change_seq"), F.lit(-1 << 62))))
+    earlier = F.filter(F.array("deleted", F.array_min(after)), lambda m: m["change_seq"] < F.col("last.change_seq"))
+    return found.select("range", F.concat(F.array("last"), earlier).alias("changes"))
 
 
 def read_change_landing(spark: SparkSession, landing: str, files_per_batch: int = 31) -> DataFrame:
@@ -50,41 +87,18 @@ class CustomerMasterStream:
     def __init__(self, root: str, snapshot: DataFrame):
         self.root = root.rstrip("/")
         self.snapshot = snapshot.select(*[f.name for f in MASTER_SCHEMA.fields])
-        self.changes = f"{self.root}/change_log"
+        self.ranges = f"{self.root}/ranges"
         self.quarantine = f"{self.root}/quarantine"
-        self.versions = f"{self.root}/versions"
-        self.checkpoint = f"{self.root}/_checkpoint"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid, unknown = valid_changes(batch)
-        write_batch(unknown, self.quarantine, batch_id)
-        write_batch(valid, self.changes, batch_id)
-        touched = valid.select("customer_id").distinct()
-        log = read_batches(spark, self.changes, CHANGE_SCHEMA).drop(BATCH)
-        history = log.join(touched, "customer_id", "left_semi").dropDuplicates(["change_seq"])
-        start = self.snapshot.join(touched, "customer_id", "left_semi")
-        state = apply_changes(start, history, "customer_id", CUSTOMER_ATTRIBUTES)
-        present = state.withColumn("deleted", F.lit(False))
-        removed = touched.join(state.select("customer_id"), "customer_id", "left_anti").select(
-            "customer_id",
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in MASTER_SCHEMA.fields[1:]],
-            F.lit(True).alias("deleted"),
-        )
-        write_batch(present.unionByName(removed), self.versions, batch_id)
 
     def master(self, spark: SparkSession) -> DataFrame:
-        """The current master: untouched snapshot rows plus the latest version of touched ones."""
-        latest = latest_per_key(read_batches(spark, self.versions, _VERSION_SCHEMA), "customer_id")
-        untouched = self.snapshot.join(latest.select("customer_id"), "customer_id", "left_anti")
-        current = latest.where(~F.col("deleted")).drop("deleted")
-        return untouched.unionByName(current)
+        """The current master; can be read while the stream runs."""
+        latest = latest_per_key(read_batches(spark, self.ranges, _RANGE_SCHEMA), "range")
+        changes = latest.select("range.customer_id", F.inline("changes"))
+        return apply_changes(self.snapshot, changes, "customer_id", CUSTOMER_ATTRIBUTES)
 
     def run(self, stream: DataFrame) -> None:
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        """Process everything available now, then stop (restartable)."""
+        matter = changes_that_matter(stream.where(is_known()))
+        run_available(matter, lambda rows, n: write_batch(rows, self.ranges, n), f"{self.root}/_checkpoint")
+        unknown = stream.where(~is_known())
+        run_available(unknown, lambda rows, n: write_batch(rows, self.quarantine, n), f"{self.root}/_checkpoint_quarantine")

@@ -7,11 +7,13 @@ The order feed arrives as files in a landing folder, read with
 each batch read, so a restart replays only the unfinished batch, which
 replaces its own partition.
 
-* Silver: a batch writes the best copy of each order it saw.  "Best" is a
-  total order (usable email, earliest landing, then the smallest row), so the
-  best of the per-batch bests is the best over the whole stream: readers fold
-  the batches with ``min_by`` per order.  Rows landing more than 30 days
-  after the order are diverted to a side table.
+* Silver: the best copy of every order seen so far is kept as state by order id, in
+  Spark's state store.  A micro-batch looks up only the orders that it brings and hands
+  on their best copies, whatever has come before.  "Best" is a
+  total order (usable email, earliest landing, then the smallest row), so it doesn't matter in
+  which batch a copy came.  Each batch stores these orders as silver rows; readers take the latest
+  row of each order.  Rows landing more than 30 days after the order are diverted to
+  a side table.
 * Hourly sales: for the orders a batch touched, the batch writes minus their
   silver row before it and plus their silver row after it, per hour window;
   readers sum the changes, so a replaced copy never counts twice.
@@ -28,8 +30,8 @@ from pyspark.sql import types as T
 from lakeshore.functions.text import OUTER_WHITESPACE, STRICT_EMAIL, clean_email, strip_spaces
 from lakeshore.operators.clean import swap_inverted
 from lakeshore.plans.orders import STATUSES
-from lakeshore.schema import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS
-from lakeshore.streaming.batchlog import BATCH, latest_per_key, read_batches, write_batch
+from lakeshore.schema import FEED_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from lakeshore.streaming.batchlog import BATCH, latest_per_key, read_batches, run_available, write_batch
 
 LATE_AFTER_DAYS = 30
 _DAY_MICROS = 86_400_000_000
@@ -71,13 +73,27 @@ def best_copies(rows: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataF
     return best.select(*keys, *[F.col("__row")[c].alias(c) for c in cols])
 
 
-def repair(deduped: DataFrame) -> DataFrame:
-    """Row-level silver repairs and filters (no price imputation): the 17 order columns."""
+def best_so_far(stream: DataFrame) -> DataFrame:
+    """The best copy of every order of a stream, kept as state by order id."""
+    best = stream.groupBy("order_id").agg(F.min(preference_key()).alias("best"))
+    return best.select(*(F.col("order_id") if c == "order_id" else F.col("best")[c].alias(c) for c in FEED_COLUMNS))
+
+
+def with_repairs(deduped: DataFrame) -> DataFrame:
+    """Order columns after all row-level repairs (no price imputation), and whether silver keeps the row as ``kept``."""
     rows = deduped.withColumn("customer_name", strip_spaces(F.col("customer_name")))
-    rows = rows.where(F.coalesce(F.col("quantity") >= 1, F.lit(False)) & F.col("order_date").isNotNull())
-    rows = swap_inverted(rows, "order_date", "shipping_date")
+    usable = F.coalesce(F.col("quantity") >= 1, F.lit(False)) & F.col("order_date").isNotNull()
+    rows = swap_inverted(rows.withColumn("kept", usable), "order_date", "shipping_date")
     rows = rows.withColumn("customer_email", clean_email(F.col("customer_email")))
-    return rows.where(F.col("customer_email").isNotNull()).select(*ORDER_COLUMNS)
+    return rows.select(*ORDER_COLUMNS, (F.col("kept") & F.col("customer_email").isNotNull()).alias("kept"))
+
+
+def repair(deduped: DataFrame) -> DataFrame:
+    """Row-level silver repairs and filters (no price imputation): the 17 order columns."""
+    return with_repairs(deduped).where("kept").drop("kept")
+
+
+_SILVER_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("kept", T.BooleanType())])
 
 
 class SilverStream:
@@ -86,18 +102,14 @@ class SilverStream:
     def __init__(self, root: str, hourly: bool = True):
         self.root = root.rstrip("/")
         self.with_hourly = hourly
-        self.best = f"{self.root}/best_copies"
+        self.orders = f"{self.root}/orders"
         self.late = f"{self.root}/late_rows"
         self.hourly = f"{self.root}/hourly"
-        self.checkpoint = f"{self.root}/_checkpoint"
-
-    def deduped(self, spark: SparkSession) -> DataFrame:
-        """The best copy of every order seen so far (raw values)."""
-        return best_copies(read_batches(spark, self.best, FEED_SCHEMA).drop(BATCH))
 
     def silver(self, spark: SparkSession) -> DataFrame:
-        """The silver rows as of the last committed batch."""
-        return repair(self.deduped(spark))
+        """The silver rows as of the last committed batch; can be read while the stream runs."""
+        latest = latest_per_key(read_batches(spark, self.orders, _SILVER_SCHEMA), "order_id")
+        return latest.where("kept").select(*ORDER_COLUMNS)
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.late, FEED_SCHEMA).drop(BATCH)
@@ -124,29 +136,27 @@ class SilverStream:
             "revenue_cents",
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        late = is_late()
-        write_batch(batch.where(late), self.late, batch_id)
-        fresh = batch.where(~late)
-        write_batch(best_copies(fresh), self.best, batch_id)
+    def process(self, best: DataFrame, batch_id: int) -> None:
+        """Store the orders that a batch touched, as silver rows."""
+        spark = best.sparkSession
+        write_batch(with_repairs(best), self.orders, batch_id)
         if self.with_hourly:
-            self._update_hours(spark, fresh, batch_id)
+            self._update_hours(spark, batch_id)
 
-    def _update_hours(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+    def _update_hours(self, spark: SparkSession, batch_id: int) -> None:
         """Write how this batch changed each hour window.
 
         Only the orders this batch touched can change: their silver row before
         the batch is taken away and their silver row after it is added, so the
         per-window sums over all batches always equal the sums over silver.
         """
-        touched = fresh.select(F.col("order_id").alias("__touched")).distinct()
-        logged = read_batches(spark, self.best, FEED_SCHEMA)
+        stored = read_batches(spark, self.orders, _SILVER_SCHEMA)
+        after = stored.where(F.col(BATCH) == batch_id).drop(BATCH)
+        touched = after.select(F.col("order_id").alias("__touched"))
+        earlier = stored.where(F.col(BATCH) < batch_id)
         # NULL ids are one order too, so the lookup is NULL-safe.
-        copies = logged.join(touched, logged["order_id"].eqNullSafe(touched["__touched"]), "left_semi")
-        before = repair(best_copies(copies.where(F.col(BATCH) < batch_id).drop(BATCH)))
-        after = repair(best_copies(copies.drop(BATCH)))
-        signed = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1)))
+        before = latest_per_key(earlier.join(touched, F.col("order_id").eqNullSafe(F.col("__touched")), "left_semi"), "order_id")
+        signed = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1))).where("kept")
         cents = F.coalesce(revenue_cents(), F.lit(0))
         delta = signed.groupBy(hour_start(F.col("order_date")).alias("window_start")).agg(
             F.sum("__sign").cast("bigint").alias("orders"),
@@ -157,13 +167,9 @@ class SilverStream:
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop (restartable)."""
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        late = is_late()
+        run_available(best_so_far(stream.where(~late)), self.process, f"{self.root}/_checkpoint")
+        run_available(stream.where(late), lambda rows, n: write_batch(rows, self.late, n), f"{self.root}/_checkpoint_late")
 
 
 def hour_start(ts: Column) -> Column:
@@ -226,11 +232,4 @@ class RuleCountStream:
         return batches.groupBy("landed_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in RULE_COUNT_COLUMNS])
 
     def run(self, stream: DataFrame) -> None:
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
+        run_available(stream, self.process, self.checkpoint)
