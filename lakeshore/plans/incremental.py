@@ -6,42 +6,47 @@ landed on or before ``d``: a later copy of an order may replace the kept one
 is fine), and imputed prices follow the current product means.
 
 Choosing a copy is a minimum under a total order, so it merges: the best
-copy over days 1..d is the best of each day's best copies.  Each landing day
-therefore writes its own best copies (one row per order) to a folder of its
-own, whose completion is the day's commit.  The silver table as of a day is the
+copy over days 1..d is the best of each day's best copies.  The table therefore
+holds the best copies of each landing day (one row per order).  The silver table as of a day is the
 cleaning of the copies up to that day, so it never holds an order twice.
 
-With its copies a day keeps the number and a digest of the rows that it was
-merged from.  A run merges the days whose rows differ from that: days that were
-never finished, new ones, and committed ones for which more rows have landed.
+A run works out the copies of all days that it has to merge in one pass, into a folder per
+day, and then commits the days one by one in date order.  A commit is an empty
+file whose name says which folder holds the day, and the number and a digest of the rows
+that it was merged from.  A run merges the days whose rows differ from that: days that were
+never committed, new ones, and committed ones for which more rows have landed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakeshore.plans.orders import clean_orders, dedupe_orders
+from lakeshore.operators.clean import dedupe_by_key
+from lakeshore.plans.orders import clean_orders, order_preference, with_clean_email
 from lakeshore.schema import FEED_SCHEMA
 
-_STATE = [T.StructField("day", T.DateType()), T.StructField("day_rows", T.LongType()), T.StructField("day_digest", T.DecimalType(38, 0))]
-COPIES_SCHEMA = T.StructType(FEED_SCHEMA.fields + _STATE)
 
+class Commit(NamedTuple):
+    """What the name of a commit file says."""
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    number: int
+    day: dt.date
+    rows: int
+    digest: int
+    run: str
 
+    def file_name(self) -> str:
+        return f"{self.number:012d}_{self.day}_{self.rows}_{self.digest}_{self.run}"
 
-def _landed_on(day: dt.date) -> Column:
-    """Rows of a landing day, as a range that prunes the scan of a feed stored in landing order."""
-    start = dt.datetime.combine(day, dt.time())
-    return (F.col("landed_at") >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col("landed_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
-    )
+    @classmethod
+    def parse(cls, name: str) -> Commit:
+        number, day, rows, digest, run = name.split("_")
+        return cls(int(number), dt.date.fromisoformat(day), int(rows), int(digest), run)
 
 
 class IncrementalSilver:
@@ -50,15 +55,26 @@ class IncrementalSilver:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _folder(self, day: dt.date) -> str:
-        return f"{self.root}/day-{day:%Y%m%d}"
+    def _commits(self, spark: SparkSession) -> dict[dt.date, Commit]:
+        """The latest commit of every day."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
+        system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not system.exists(folder):
+            return {}
+        found = sorted(Commit.parse(status.getPath().getName()) for status in system.listStatus(folder))
+        return {commit.day: commit for commit in found}
+
+    def _commit(self, spark: SparkSession, commit: Commit) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{commit.file_name()}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False).close()
 
     def copies(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
         """Best copies of those ``days`` that are committed."""
-        folders = [f for f in map(self._folder, days) if _exists(spark, f"{f}/_SUCCESS")]
+        commits = self._commits(spark)
+        folders = [f"{self.root}/copies/{commits[day].run}/day={day}" for day in days if day in commits]
         if not folders:
-            return spark.createDataFrame([], COPIES_SCHEMA)
-        return spark.read.schema(COPIES_SCHEMA).parquet(*folders)
+            return spark.createDataFrame([], FEED_SCHEMA)
+        return spark.read.schema(FEED_SCHEMA).parquet(*folders)
 
     def merge_days(self, feed: DataFrame) -> list[dt.date]:
         """Merge, in date order, every landing day whose rows aren't all in the table yet; return those days.
@@ -67,16 +83,22 @@ class IncrementalSilver:
         """
         spark = feed.sparkSession
         digest = F.sum(F.xxhash64(*FEED_SCHEMA.fieldNames()).cast("decimal(38,0)"))
-        landed = feed.where("landed_at IS NOT NULL").groupBy(F.to_date("landed_at").alias("day"))
-        found = sorted(tuple(r) for r in landed.agg(F.count("*"), digest).collect())
-        known = self.copies(spark, [day for day, _, _ in found]).select("day", "day_rows", "day_digest").distinct()
-        merged = {tuple(r) for r in known.collect()}
-        pending = [state for state in found if state not in merged]
-        for day, rows, total in pending:
-            best = dedupe_orders(feed.where(_landed_on(day))).select(*FEED_SCHEMA.fieldNames())
-            state = {"day": F.lit(day), "day_rows": F.lit(rows).cast("long"), "day_digest": F.lit(total).cast("decimal(38,0)")}
-            best.withColumns(state).write.mode("overwrite").parquet(self._folder(day))
-        return [day for day, _, _ in pending]
+        dated = feed.where("landed_at IS NOT NULL").withColumn("day", F.to_date("landed_at"))
+        found = sorted(tuple(r) for r in dated.groupBy("day").agg(F.count("*"), digest).collect())
+        known = self._commits(spark)
+        merged = {(c.day, c.rows, c.digest) for c in known.values()}
+        pending = [(day, rows, int(total)) for day, rows, total in found if (day, rows, int(total)) not in merged]
+        if not pending:
+            return []
+        run, days = uuid.uuid4().hex, [day for day, _, _ in pending]
+        rows = with_clean_email(dated.where(F.col("day").isin(days)))
+        best = dedupe_by_key(rows, ["order_id", "day"], prefer=order_preference(rows)).select(*FEED_SCHEMA.fieldNames(), "day")
+        # Few files a day, but a day with very many rows is still written by several tasks.
+        best.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/copies/{run}")
+        first = max((c.number for c in known.values()), default=-1) + 1
+        for number, state in enumerate(pending, first):
+            self._commit(spark, Commit(number, *state, run))
+        return days
 
     def silver(self, feed: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         """The silver table over the committed landing days of ``feed``, up to ``as_of`` if given."""
