@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.rule_forest import calibrated_limit
+from lakeshore.llm.rule_forest import calibrated_limit, smallest_hashes
 from lakeshore.llm.storage import stored
 
 
@@ -103,8 +103,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: CoTraining, id_column
     """
     needed = docs.select(id_column, text, "lang", "source")
     truth = labels.select(id_column, F.col("good").cast("double")).dropna().dropDuplicates([id_column])
-    order = F.xxhash64(id_column)
-    labelled = truth.join(docs.select(id_column), id_column, "left_semi").orderBy(order, id_column).limit(how.most_labelled)
+    labelled = smallest_hashes(truth.join(docs.select(id_column), id_column, "left_semi"), F.xxhash64(id_column), how.most_labelled, id_column)
     marked = truth.join(labelled.select(id_column, F.lit(True).alias("drawn")), id_column, "left")
     marked = marked.select(id_column, F.when(F.col("drawn"), F.col("good")).alias("good"), F.lit(True).alias("has_label"))
     views = stored(add_views(needed.join(marked, id_column, "left"), text, how.buckets), "views")

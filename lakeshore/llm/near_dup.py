@@ -273,10 +273,10 @@ def near_duplicates(docs: DataFrame, like: Likeness, id_column: str = "doc_id",
     singles = joined.select(F.col("label").alias("node"), "label").join(labels, "node", "left_anti")
     labels = labels.unionByName(singles).join(joined, "label", "left").select("node", F.coalesce("whole", "label").alias("label"))
 
-    placed = sketches.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("label", "set_key").alias("part")
-    )
-    least = placed.groupBy("part").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "part").select(
+    # A set may have very many copies and a component very many sets, so each step adds up before it joins.
+    sets = sketches.groupBy("set_key").agg(F.min("id").alias("least")).join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
+    sets = sets.select("set_key", "least", F.coalesce("label", "set_key").alias("part"))
+    components = sets.join(sets.groupBy("part").agg(F.min("least").alias("component_id")), "part").select("set_key", "component_id")
+    return sketches.join(components, "set_key").select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )

@@ -179,6 +179,17 @@ def grow_forest(rows: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int =
     return Forest(feature, split, path)
 
 
+def smallest_hashes(rows: DataFrame, hash_of: Column, most: int, *ties: str) -> DataFrame:
+    """The ``most`` rows with the smallest hashes, or all if there are fewer.
+
+    Rows are first cut at a hash that leaves a few more than ``most`` in all, so
+    what the partitions hand on doesn't grow with their number.
+    """
+    share = min(1.0, (1.25 * most + 1000) / max(rows.count(), 1))
+    highest = min(int((share - 0.5) * 2**64), 2**63 - 1)
+    return rows.where(hash_of <= highest).orderBy(hash_of, *ties).limit(most)
+
+
 def anomaly_scores(statistics: DataFrame, usual: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """``statistics`` with a column ``anomaly``: how far each row is from the usual ones.
 
@@ -189,12 +200,8 @@ def anomaly_scores(statistics: DataFrame, usual: DataFrame, id_column: str = "do
     shares = statistics.withColumn("shares", F.array(*features()))
     width = len(features())
     edge = shares.agg(*(f(F.col("shares")[k]) for f in (F.min, F.max) for k in range(width))).first()
-    sample = (
-        usual.orderBy(F.xxhash64(id_column, F.lit(seed)), *COUNTS)
-        .limit(TREES * ROWS_PER_TREE)
-        .select(F.array(*features()).alias("shares"))
-        .collect()
-    )
+    drawn = smallest_hashes(usual, F.xxhash64(id_column, F.lit(seed)), TREES * ROWS_PER_TREE, *COUNTS)
+    sample = drawn.select(F.array(*features()).alias("shares")).collect()
     if not sample:
         return statistics.withColumn("anomaly", F.lit(0.0))
     forest = grow_forest(np.array([r.shares for r in sample]), np.array(edge[:width]), np.array(edge[width:]), seed)
