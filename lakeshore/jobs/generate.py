@@ -16,7 +16,7 @@ from lakeshore.jobs.silver import order_feed
 from lakeshore.operators import defects, synth
 from lakeshore.plans.generate import DEFAULT_SEED, generate_orders, orders_for_customers
 from lakeshore.plans.orders import CANCELLED
-from lakeshore.session import job_output
+from lakeshore.session import run_output
 from lakeshore.sources.csv import read_orders_csv, write_csv
 from lakeshore.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def generate_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirty bronze orders generated at the shoppers' scale, written as headed CSV."""
     n_orders, n_customers = _sizes(spark, data_dir)
     bronze = generate_orders(spark, _catalog(spark, data_dir), n_orders, n_customers, SEED)
-    path = job_output(spark, data_dir, "bronze", "generated_orders")
+    path = run_output(spark, data_dir, "bronze", "generated_orders")
     write_csv(bronze, path)
     return read_orders_csv(spark, path)
 

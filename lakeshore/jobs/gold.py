@@ -18,7 +18,7 @@ from lakeshore.functions.keys import surrogate_key as surrogate_key_expr
 from lakeshore.jobs.silver import CLEAN_ORDERS_SILVER_SQL, order_feed, silver_orders
 from lakeshore.operators import model
 from lakeshore.plans.lakehouse import gold_profile, run_lakehouse, write_gold
-from lakeshore.session import job_output, run_output
+from lakeshore.session import run_output
 from lakeshore.sources.parquet import read_parquet_tables
 
 
@@ -82,7 +82,7 @@ def build_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, clean and model the feed in one run; one row per stage output."""
-    return run_lakehouse(order_feed(spark, data_dir), job_output(spark, data_dir, "lakehouse"))
+    return run_lakehouse(order_feed(spark, data_dir), run_output(spark, data_dir, "lakehouse"))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

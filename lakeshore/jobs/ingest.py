@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshore.jobs.silver import DEDUPE_BY_KEY_SQL, ORDER_SELECT_SQL, STAGED_TEMPLATE_SQL, order_feed, silver_orders
 from lakeshore.plans.orders import clean_orders
 from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-from lakeshore.session import job_output
+from lakeshore.session import run_output
 from lakeshore.sources.csv import publish_csv, read_csv, write_csv
 from lakeshore.sources import parquet as parquet_sink
 from lakeshore.sources.partner import parse_csv_lines, parsed_orders, quarantined_lines
@@ -20,33 +20,23 @@ from lakeshore.sources.tables import read_table
 def classify_partner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the partner's raw CSV lines once and store every line with its kind.
 
-    The classified lines are written partitioned by kind (parsed, quarantined,
-    header, blank), so the bronze rows and the quarantine are two prunable
-    reads of one written table and the input is parsed once.
+    The lines are written partitioned by kind: ``kind=parsed`` is the bronze table and
+    ``kind=quarantined`` the quarantine, beside headers and blank lines.
     """
-    path = job_output(spark, data_dir, "partner", "lines")
+    path = run_output(spark, data_dir, "partner")
     classified = parse_csv_lines(read_table(spark, data_dir, "csv_lines"))
-    classified.write.mode("overwrite").partitionBy("kind").parquet(path)
-    return spark.read.parquet(path)
+    classified.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(classified.schema).parquet(path)
 
 
 def ingest_partner_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order rows parsed from the partner's CSV lines, bad lines quarantined.
-
-    Writes the parsed rows as a bronze table (partner/bronze) and the
-    quarantined lines with their reasons (partner/quarantine).
-    """
-    classified = classify_partner_lines(spark, data_dir)
-    bronze_path = job_output(spark, data_dir, "partner", "bronze")
-    parsed_orders(classified).write.mode("overwrite").parquet(bronze_path)
-    quarantined_lines(classified).write.mode("overwrite").parquet(job_output(spark, data_dir, "partner", "quarantine"))
-    return spark.read.parquet(bronze_path)
+    """Typed order rows parsed from the partner's CSV lines, bad lines quarantined."""
+    return parsed_orders(classify_partner_lines(spark, data_dir))
 
 
 def partner_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partner lines that failed to parse, with the reason (after an ingest run)."""
-    ingest_partner_csv(spark, data_dir)
-    return spark.read.parquet(job_output(spark, data_dir, "partner", "quarantine"))
+    """Partner lines that failed to parse, with the reason."""
+    return quarantined_lines(classify_partner_lines(spark, data_dir))
 
 
 def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +58,14 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = shop.unionByName(partner)
     silver = clean_orders(both, keep=["source"])
-    path = job_output(spark, data_dir, "silver", "all_sources")
+    path = run_output(spark, data_dir, "silver", "all_sources")
     silver.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def write_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole feed as headed CSV and read it back with the feed schema."""
-    path = job_output(spark, data_dir, "csv", "order_feed")
+    path = run_output(spark, data_dir, "csv", "order_feed")
     write_csv(order_feed(spark, data_dir), path)
     return read_csv(spark, path, FEED_SCHEMA)
 
@@ -83,7 +73,7 @@ def write_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_parquet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write catalog, shoppers and the feed as Parquet folders; report rows read back."""
     names = ["catalog", "shoppers", "order_feed"]
-    root = job_output(spark, data_dir, "parquet")
+    root = run_output(spark, data_dir, "parquet")
     paths = parquet_sink.write_parquet_tables({n: read_table(spark, data_dir, n) for n in names}, root)
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -99,7 +89,7 @@ def write_parquet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land silver as CSV part files under the workspace root and a key; read it back."""
-    root = job_output(spark, data_dir, "published")
+    root = run_output(spark, data_dir, "published")
     target = publish_csv(silver_orders(spark, data_dir), root, "silver/orders")
     return read_csv(spark, target, ORDER_SCHEMA)
 

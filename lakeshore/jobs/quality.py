@@ -19,7 +19,7 @@ from lakeshore.operators import quality as q
 from lakeshore.plans.lakehouse import store_validation
 from lakeshore.plans.orders import CANCELLED, PAYMENT_METHODS, STATES, STATUSES, customer_rules, order_rules
 from lakeshore.schema import FEED_COLUMNS
-from lakeshore.session import job_output, run_output
+from lakeshore.session import run_output
 from lakeshore.sources.tables import read_table
 
 SUITE_COLUMNS = [
@@ -47,7 +47,7 @@ CHECK_COLUMNS = [
 
 
 def _suite(df: DataFrame, rules: Sequence[q.Rule], data_dir: str, name: str) -> DataFrame:
-    stored = store_validation(df, list(rules), job_output(df.sparkSession, data_dir, "quality", name))
+    stored = store_validation(df, list(rules), run_output(df.sparkSession, data_dir, "quality", name))
     return stored.select(*SUITE_COLUMNS)
 
 

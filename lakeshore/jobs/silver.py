@@ -139,10 +139,10 @@ IMPUTE_GROUP_MEAN_SQL = f"""
 WITH d AS ({DEDUPE_BY_KEY_SQL}),
 m AS (
     SELECT product_id,
-        CASE WHEN count(*) FILTER (WHERE isnan(unit_price) OR abs(unit_price) >= 1e18) > 0 THEN avg(unit_price)
-             ELSE CAST(sum(CAST(CASE WHEN abs(unit_price) < 1e18 THEN unit_price END AS DECIMAL(38, 10))) AS DOUBLE)
-                  / CAST(count(unit_price) AS DOUBLE)
-        END AS mean_price
+        CASE WHEN count(unit_price) > 0 THEN (
+            coalesce(CAST(sum(CAST(CASE WHEN abs(unit_price) < 1e18 THEN unit_price END AS DECIMAL(38, 10))) AS DOUBLE), 0)
+            + coalesce(sum(CASE WHEN NOT abs(unit_price) < 1e18 THEN unit_price END), 0)
+        ) / count(unit_price) END AS mean_price
     FROM d GROUP BY product_id
 )
 SELECT d.* REPLACE (coalesce(d.unit_price, m.mean_price) AS unit_price)

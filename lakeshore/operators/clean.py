@@ -50,13 +50,13 @@ def exact_mean(col: Column) -> Column:
 
     Floating-point ``avg`` drifts with summation order (2,000 copies of
     3299.90 average to 3299.900000000094).  Summing as DECIMAL makes the mean
-    independent of partitioning.  NaN, infinities and values too large for the
-    decimal fall back to ``avg``, which propagates them.
+    independent of partitioning.  Values that no decimal holds (NaN, infinities and anything from
+    1e18 up) are summed beside the others, which stay exact.
     """
-    finite = F.when(F.abs(col) < F.lit(1e18), col)
-    special = F.count_if(F.isnan(col) | (F.abs(col) >= F.lit(1e18)))
-    exact = F.sum(finite.cast("decimal(38,10)")).cast("double") / F.count(col).cast("double")
-    return F.when(special > 0, F.avg(col)).otherwise(exact)
+    fits = F.abs(col) < F.lit(1e18)
+    exact = F.coalesce(F.sum(F.when(fits, col).cast("decimal(38,10)")).cast("double"), F.lit(0.0))
+    rest = F.coalesce(F.sum(F.when(~fits, col)), F.lit(0.0))
+    return F.when(F.count(col) > 0, (exact + rest) / F.count(col).cast("double"))
 
 
 def group_means(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:

@@ -155,20 +155,12 @@ _TEXT_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i
 _EMPTY_MARK = "\ue000"
 
 
-def read_order_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed order CSV files (a folder or glob) into the 17-column order schema.
-
-    Every field is read as text under a declared schema (no inference pass).
-    A record whose fields are exactly the 17 column names, a byte-order mark
-    aside, is a header; each file's header maps its positions to columns, so
-    files may list the columns in any order.  Fields that do not parse as
-    their type are NULL, missing trailing fields are NULL and extra fields
-    are ignored.  Adds ``source_path``, the full path of each file.
-    """
+def _text_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """Records of CSV files as arrays of raw fields, without each file's first record if that is a ``header``."""
     text = (
         spark.read.schema(_TEXT_SCHEMA)
         .options(
-            header="false",
+            header=header,
             quote='"',
             escape='"',
             nullValue="",
@@ -179,20 +171,26 @@ def read_order_csv_files(spark: SparkSession, path: str) -> DataFrame:
             encoding="UTF-8",
         )
         .csv(path)
-        .withColumn("source_path", F.col("_metadata.file_path"))
     )
     raw = F.array(*[F.col(f"_c{i}") for i in range(len(ORDER_FIELDS))])
     values = F.transform(raw, lambda v: F.when(v == F.lit(_EMPTY_MARK), F.lit("")).otherwise(v))
-    rows = text.select("source_path", values.alias("__fields"))
-    names = _header_names(F.transform(F.col("__fields"), lambda v: F.coalesce(v, F.lit(""))))
-    is_header = _is_order_header(names)
-    headers = (
-        rows.where(is_header)
-        .select(F.col("source_path").alias("__header_file"), names.alias("__header"))
-        .dropDuplicates(["__header_file"])
-    )
-    data = rows.where(~is_header)
-    joined = data.join(headers, F.col("source_path") == F.col("__header_file"), "inner")
+    return text.select(F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_block_start").alias("__start"), values.alias("__fields"))
+
+
+def read_order_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed order CSV files (a folder or glob) into the 17-column order schema.
+
+    Every field is read as text under a declared schema (no inference pass).
+    The first record of a file is its header, a byte-order mark aside; it maps positions to columns, so
+    files may list the columns in any order.  A column that a header lacks is NULL in that file.
+    Fields that do not parse as their type are NULL, missing trailing fields are NULL and extra fields
+    are ignored.  Adds ``source_path``, the full path of each file.
+    """
+    # Rows are numbered in the order of the file within its first block.
+    first = _text_records(spark, path, header=False).where(F.col("__start") == 0).withColumn("__n", F.monotonically_increasing_id())
+    headers = first.groupBy(F.col("source_path").alias("__header_file")).agg(F.min_by("__fields", "__n").alias("__header"))
+    headers = headers.withColumn("__header", _header_names(F.transform("__header", lambda v: F.coalesce(v, F.lit("")))))
+    joined = _text_records(spark, path, header=True).join(headers, F.col("source_path") == F.col("__header_file"), "left")
     out = []
     for name, dtype in ORDER_FIELDS:
         position = F.array_position(F.col("__header"), F.lit(name)).cast("int")

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.jobs import ingest
 from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS
 from lakeshore.sources.csv import publish_csv, read_csv, read_csv_inferred, write_csv
 from lakeshore.sources.parquet import read_parquet_tables, write_parquet_tables
@@ -171,3 +172,24 @@ def test_read_csv_inferred_without_records(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n", encoding="utf-8")
     back = read_csv_inferred(spark, str(tmp_path))
     assert _typed(back) == {"a": "string", "b": "string"} and back.count() == 0
+
+
+def test_header_that_lacks_columns(spark, tmp_path):
+    short = [c for c in ORDER_COLUMNS if c != "supplier"]
+    body = "\n".join([",".join(short), _csv(_line(), short), _csv(_line(order_id="2"), short)])
+    (tmp_path / "short.csv").write_text(body + "\n", encoding="utf-8")
+    (tmp_path / "whole.csv").write_text(f"\ufeff{REVERSED}\n{_csv(_line(order_id='3'), list(reversed(ORDER_COLUMNS)))}\n", encoding="utf-8")
+    rows = read_order_csv_files(spark, str(tmp_path)).orderBy("order_id").collect()
+    assert [(r["order_id"], r["supplier"], r["review"]) for r in rows] == [(1, None, "Bom"), (2, None, "Bom"), (3, "Um", "Bom")]
+
+
+def test_partner_lines_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "file_path string, line_no int, line string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    assert ingest.ingest_partner_csv(spark, str(tmp_path)).count() == ingest.partner_quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_results_outlast_later_runs(spark, small_dir):
+    first = ingest.ingest_partner_csv(spark, small_dir)
+    n = first.count()
+    ingest.clean_all_sources(spark, small_dir)
+    assert first.count() == n > 0
