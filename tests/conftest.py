@@ -27,6 +27,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # All tests share this session; the plans of its last thousand queries would fill the default heap.
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
