@@ -12,14 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.rule_forest import calibrated_limit, smallest_hashes
-from lakeshore.llm.storage import stored
+from lakeshore.llm.storage import new_folder, stored
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,14 @@ def add_views(docs: DataFrame, text: str, buckets: int) -> DataFrame:
 
 
 def _fit(rows: DataFrame, view: str) -> Model:
-    return LogisticRegression(featuresCol=view, labelCol="good", regParam=1e-4, maxIter=25).fit(rows)
+    """A classifier of one view, stored and read back.
+
+    A fresh model holds on to its training rows and so to the session, which can't
+    be sent to tasks once a query of it has been observed.
+    """
+    folder = new_folder(rows.sparkSession, "classifier")
+    LogisticRegression(featuresCol=view, labelCol="good", regParam=1e-4, maxIter=25).fit(rows).save(folder)
+    return LogisticRegressionModel.load(folder)
 
 
 def _with_margin(rows: DataFrame, model: Model, name: str) -> DataFrame:
