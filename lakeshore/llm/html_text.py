@@ -3,8 +3,9 @@
 A page becomes a sequence of text blocks, each with the path of block elements
 from the root to it.  Blocks of navigation, adverts, forms, comments and the
 like are left out by their elements and by what their class, id or role says,
-unless such a word marks what holds the page's main text.  For the rest, text length and punctuation are averaged per path, smoothed along
-the page and fused into one score.  Paths that score well against the page's
+unless a form or such a word is around the page's main text.  For the rest, text
+length and punctuation are averaged per path, smoothed along the page and fused
+into one score.  Paths that score well against the page's
 best one carry the article; the blocks that share their container belong to it
 too, however short.  Only where the container is the whole page are blocks of
 links before and after the article taken for menus.
@@ -29,8 +30,8 @@ _TOKEN = re.compile(
     rf"|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 #: Elements that begin and end a block of text.
@@ -42,7 +43,7 @@ BLOCKS = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-ASIDES = frozenset("aside button dialog footer form head label menu nav search".split())
+ASIDES = frozenset("aside button dialog footer head label menu nav search".split())
 #: Words in a class, id or role that mark an element as no part of the article.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -142,16 +143,32 @@ def _close(open_elements: list[Element], names: set[str], stop: frozenset) -> No
             return
 
 
-def _opened(name: str, attributes: str, open_elements: list[Element]) -> Element:
-    named = [_WORD.findall(token.lower()) for value in _NAMED.findall(attributes) for token in value.split()]
+def _attributes(written: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    shown = attributes.get("aria-hidden", "").strip().lower() != "true" and not _NOT_SHOWN.search(attributes.get("style", ""))
+    return "hidden" in attributes or not shown
+
+
+def _opened(name: str, written: str, open_elements: list[Element]) -> Element:
+    attributes = _attributes(written)
+    named = [_WORD.findall(token.lower()) for key in ("class", "id", "role") for token in attributes.get(key, "").split()]
     # "has-sidebar" or "with-comments" tells what else the page holds, not what the element is.
     # "category-reviews" tells what the text is about.
     labels = sorted({w for token in named if _AROUND.isdisjoint(token) and _TOPIC.isdisjoint(token[:1]) for w in token})
     inside_main = any(e.name in _MAIN for e in open_elements)
     aside = name in ASIDES or (name == "header" and not inside_main)
     if name not in {"html", "body", "main"}:
-        aside = aside or bool(_HIDDEN.search(attributes))
+        aside = aside or _is_hidden(attributes)
     hints = frozenset() if name in {"html", "body", *_MAIN} else frozenset(labels) & (ASIDE_WORDS if inside_main else ASIDE_WORDS | {"header"})
+    if name == "form":
+        hints |= {"form"}  # some sites put the whole page into a form
     # Comments can be article elements too; those inside marked elements don't make these the article.
     if name in _MAIN and not aside and REPLY_WORDS.isdisjoint(labels) and not any(e.words & REPLY_WORDS for e in open_elements):
         for element in open_elements:
@@ -178,9 +195,9 @@ def main_text(page: str) -> str:
 
 
 def _without_asides(blocks: list[Block]) -> list[Block]:
-    """Blocks outside the elements whose labels mark them as no part of the article.
+    """Blocks outside forms and the elements whose labels mark them as no part of the article.
 
-    A label alone doesn't exclude the page's main text.  Marked replies stay if
+    A form or label alone doesn't exclude the page's main text.  Marked replies stay if
     next to them nothing else reads like an article, other marked elements if
     those with the same path hold nearly all of the page's text.
     """
@@ -229,9 +246,10 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text: str = "
     """``pages`` with the html column replaced by the article's text.
 
     Character references are decoded and white space inside a block becomes one
-    space.  A null or empty page has an empty text.  Other columns stay.
+    space.  A null or empty page has an empty text.  Other columns stay, but one
+    that is already named ``text`` is replaced.
     """
-    kept = [c for c in pages.columns if c != html_column]
+    kept = [c for c in pages.columns if c not in (html_column, text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

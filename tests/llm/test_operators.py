@@ -174,6 +174,11 @@ def test_labels_and_links_do_not_exclude_the_article():
         assert html_text.main_text(menu + page + end) == want, page
     links = "<h2><a href=#a>Part</a></h2><ul><li><a href=/s>A source</a></li></ul>"
     assert html_text.main_text(f"{menu}<article>{body}{links}</article>{end}") == f"{want}\n\nPart\n\nA source"
+    for around in ('<form id="page" method=post>{}</form>', '<div data-title="The hidden city">{}</div>', '<article title="hidden">{}</article>'):
+        assert html_text.main_text(around.format(f"{menu}<div class=post>{body}</div>{end}")) == want
+    asked = "<form class=search>Search all posts: <input name=q></form>"
+    for gone in (asked, "<div hidden>Not shown.</div>", "<p aria-hidden='true'>Not shown.</p>", '<p style="color:red; display: none">Not shown.</p>'):
+        assert html_text.main_text(f"{menu}<div class=post>{body}{gone}</div>{gone}{end}") == want
     formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>"
     assert html_text.main_text(f"<p>Let {formula}, so that it holds.</p>") == "Let x=1, so that it holds."
 
