@@ -58,7 +58,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
     warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/records")
-    return warc.read_archives(spark, f"{folder}/records").drop("payload", "url")
+    held = warc.read_archives(spark, f"{folder}/records")
+    return held.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import gzip
 import json
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,7 +57,8 @@ def write_archives(pages: DataFrame, folder: str, written_at: str = "1970-01-01T
     """Write a record per page to gzip streams in ``folder``; ``written_at`` dates the records.
 
     A page that refers to another becomes a revisit record, which keeps the
-    HTTP header (and so the payload's length) but not the payload.
+    HTTP header (and so the payload's length) but not the payload.  A null html
+    is an empty payload; a null url leaves out its header line.
     """
     resolved = resolve_revisits(pages)
     revisit = F.col("refers_to").isNotNull()
@@ -130,7 +132,7 @@ def _normalise(path: str, target: str) -> int:
     store, base = _opened(target)
     name = re.sub(r"(\.txt)?\.gz$", ".warc.gz", plain.rsplit("/", 1)[-1])
     store.create_dir(base, recursive=True)
-    attempt = f"{base}/_{name}.{id(source):x}"
+    attempt = f"{base}/_{name}.{uuid.uuid4().hex}"
     entries, offset = [], 0
     with source.open_input_stream(plain, compression=None) as packed, gzip.GzipFile(fileobj=packed) as stream, store.open_output_stream(attempt, compression=None) as out:
         for fields, record in _records(stream):
