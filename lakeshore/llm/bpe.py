@@ -208,11 +208,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", i
     """``docs`` with ``text`` replaced by its token ids, an array of int named ``ids``.
 
     ``tokenizer_file`` is read where this is called and sent to the executors.
-    A null text has no tokens, like an empty one.  Other columns stay as they are.
+    A null text has no tokens, like an empty one.  Other columns stay as they are,
+    but one that is already named ``ids`` is replaced.
     """
     with open(tokenizer_file, "rb") as file:
         definition = file.read()
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _compiled(definition)
@@ -231,13 +232,14 @@ def decode(ids: np.ndarray, labels: list[bytes]) -> str:
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with a column ``text`` added: what its token ids stand for.  Null ids give an empty text."""
+    """``docs`` with a column ``text`` added or replaced: what its token ids stand for.  Null ids give an empty text."""
+    kept = [c for c in docs.columns if c != text]
     with open(tokenizer_file, "rb") as file:
         labels = token_labels(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [decode(row.values.to_numpy(), labels) if row.is_valid else "" for row in batch.column(ids)]
-            yield batch.append_column(text, pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, text])
 
-    return docs.mapInArrow(run, docs.withColumn(text, F.lit("")).schema)
+    return docs.mapInArrow(run, docs.select(*kept, F.lit("").alias(text)).schema)

@@ -78,25 +78,33 @@ def choose_exponent(shares: DataFrame, mix: Mix) -> float:
     return high
 
 
-def mix_sources(docs: DataFrame, mix: Mix, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The documents of the mix: ``docs`` with ``mix_pass`` and ``mix_block``, repeated as the weights ask.
-
-    Rows come grouped by block and in random order within it.  Every document
-    appears at least once.  A null source counts as an empty name, a null text
-    as an empty one; rows with equal ids and texts stay together.
+def mix_sources(
+    docs: DataFrame, mix: Mix, id_column: str = "doc_id", text: str = "text", source: str = "source", with_places: bool = True
+) -> DataFrame:
+    """The documents of the mix, repeated as the weights ask, in random order within each block.
+
+    ``with_places`` adds the columns ``mix_pass`` and ``mix_block``, in place of
+    any that ``docs`` has under these names; without it the columns are those of
+    ``docs``.  Every document appears at least once.  A null source counts as an
+    empty name, a null text as an empty one; rows with equal ids and texts stay
+    together.
     """
-    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
+    kept = [f"row.`{c}`" for c in docs.columns if not with_places or c not in ("mix_pass", "mix_block")]
     passes = math.ceil(mix.most_repeats)
-    place = F.pmod(F.xxhash64(id_column, text, F.lit(mix.seed), F.col("mix_pass")), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    read = docs.withColumn("mix_tokens", token_count(F.col(text))).withColumn("mix_source", name)
-    read = read.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
+    place = F.pmod(F.xxhash64(f"row.{id_column}", f"row.{text}", F.lit(mix.seed), F.col("mix_pass")), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    # Each document travels as one value, so its columns can't clash with those of the mix.
+    read = docs.select(
+        F.struct("*").alias("row"), token_count(F.col(text)).alias("mix_tokens"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("mix_source"),
+        F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("mix_pass"),
+    )
     read = read.withColumn("mix_place", place).withColumn("mix_step", F.floor(F.col("mix_place") * STEPS))
 
     steps = stored(read.groupBy("mix_source", "mix_pass", "mix_step").agg(F.sum("mix_tokens").alias("tokens")), "steps")
     totals = steps.where("mix_pass = 0").groupBy("mix_source").agg(F.sum("tokens").alias("source_tokens"))
     corpus = totals.agg(F.sum("source_tokens")).first()[0]
     if corpus is None:
-        return docs.withColumns({"mix_pass": F.lit(0), "mix_block": F.lit(0).cast("long")})
+        return docs.withColumns({"mix_pass": F.lit(0), "mix_block": F.lit(0).cast("long")}) if with_places else docs
     shares = stored(totals.withColumn("share", F.col("source_tokens") / corpus), "shares")
     exponent = choose_exponent(shares, mix)
     gain = F.pow("share", F.lit(exponent - 1))
@@ -120,5 +128,5 @@ def mix_sources(docs: DataFrame, mix: Mix, id_column: str = "doc_id", text: str
         .withColumn("mix_block", F.least(F.floor(F.col("reached") / F.col("repeats") * blocks), F.lit(blocks - 1)))
         .repartition("mix_block")
         .sortWithinPartitions("mix_block", F.xxhash64("mix_place"))
-        .select(*docs.columns, "mix_pass", "mix_block")
+        .select(*kept, *(["mix_pass", "mix_block"] if with_places else []))
     )

@@ -200,9 +200,10 @@ def _as_expression(described: str, weights: list[float]) -> Callable[[Column], C
     return chance
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``base_spans`` of the rules and ``spans`` of rules and trees.
+def find_personal_data(docs: DataFrame, text: str = "text", base: str = "base_spans", found: str = "spans") -> DataFrame:
+    """``docs`` with the spans of the rules as column ``base`` and those of rules and trees as ``found``.
 
+    Columns that already have these names are replaced; all others stay.
     Spans are sorted by start and then by kind.  A proposal that lies wholly
     inside a rule's span adds nothing and is left out; one that reaches beyond
     it is judged, so a key with a card number in its digits is found whole.  A
@@ -210,14 +211,13 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     chance, limit = train_judge(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
-    base = F.array_sort(F.concat(*(F.filter(find_spans(body, kind, pattern), _passes) for kind, pattern in RULES.items())))
+    rules = F.array_sort(F.concat(*(F.filter(find_spans(body, kind, pattern), _passes) for kind, pattern in RULES.items())))
 
     def selected(span: Column) -> Column:
-        adds = ~F.exists("base_spans", lambda b: (b["start"] <= span["start"]) & (span["end"] <= b["end"]))
+        adds = ~F.exists(base, lambda b: (b["start"] <= span["start"]) & (span["end"] <= b["end"]))
         return adds & (_let(F.array(*_measures(span)), chance) >= limit)
 
-    found = docs.withColumn("base_spans", base).withColumn("proposals", _proposed(body))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("proposals", selected)))).drop("proposals")
+    return docs.withColumn(base, rules).withColumn(found, F.array_sort(F.concat(base, F.filter(_proposed(body), selected))))
 
 
 def span_list(spans: Column) -> Column:
@@ -234,7 +234,8 @@ def count_kind(spans: str, kind: str) -> Column:
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets.
 
-    Spans that overlap are replaced together, under the kind of the first.
+    Spans that overlap are replaced together, under the kind of the first.  A
+    null text stays null, and all other columns stay as they are, whatever their names.
     """
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
@@ -247,6 +248,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     def joined(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, (done["end"] + 1).cast("int"), F.length(text)))
 
-    found = find_personal_data(docs, text)
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, joined)).otherwise(F.col(text))
+    base, spans = "_redact base spans", "_redact spans"  # names that no column of a table has
+    found = find_personal_data(docs, text, base, spans)
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, joined)).otherwise(F.col(text))
     return found.withColumn(text, clean).select(*docs.columns)
