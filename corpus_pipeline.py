@@ -3,6 +3,10 @@
 Low-quality documents go, one document of each group of near duplicates stays,
 personal data is replaced, sources are mixed to flatter weights, and the texts
 become token ids.
+
+A null text counts as an empty one and stays null until it is encoded.  Columns
+that ``documents`` has beyond the usual ones are carried along, whatever their
+names, except that the last stage replaces one named ``token_ids``.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in mixed blocks; small sources come up more often, and every document at least once."""
-    return mixing.mix_sources(docs, mixing.Mix()).select(*docs.columns)
+    return mixing.mix_sources(docs, mixing.Mix(), with_places=False)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
