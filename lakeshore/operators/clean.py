@@ -69,15 +69,16 @@ def impute_group_mean(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 
     The means are a grouped aggregate joined back null-safely (a NULL key is a
     group of its own).  A window over the group would shuffle every row by a
-    possibly skewed key; the aggregate combines on the map side and the join
-    side is one row per group, which adaptive execution broadcasts when small.
+    possibly skewed key; the aggregate combines on the map side.  Only rows that
+    lack a value take part in the join, so all others stay where they are.
     """
     keys = {k: f"__group_key_{i}" for i, k in enumerate(by)}
     means = group_means(df, col, by).withColumnsRenamed(keys)
     on = [F.col(k).eqNullSafe(F.col(alias)) for k, alias in keys.items()]
-    joined = df.join(means, on=on, how="left")
-    filled = F.coalesce(F.col(col), F.col("__group_mean")).cast(df.schema[col].dataType)
-    return joined.select(*[filled.alias(c) if c == col else F.col(c) for c in df.columns])
+    joined = df.where(F.col(col).isNull()).join(means, on=on, how="left")
+    mean = F.col("__group_mean").cast(df.schema[col].dataType)
+    filled = joined.select(*[mean.alias(c) if c == col else F.col(c) for c in df.columns])
+    return df.where(F.col(col).isNotNull()).union(filled)
 
 
 def filter_range(

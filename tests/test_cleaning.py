@@ -165,3 +165,11 @@ def test_cleaning_runs_without_python_evaluation(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_only_rows_without_a_value_are_joined_to_the_means(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, None), (None, None), (None, 4.0)], "product_id bigint, unit_price double")
+    out = clean.impute_group_mean(df, "unit_price", ["product_id"])
+    assert sorted(map(str, out.collect())) == sorted(map(str, spark.createDataFrame([(1, 2.0), (1, 2.0), (None, 4.0), (None, 4.0)], df.schema).collect()))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter isnull(unit_price" in plan[plan.index("Join LeftOuter"):]
