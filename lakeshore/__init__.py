@@ -6,4 +6,4 @@ with deterministic synthetic data and defect injection to test it all.
 Every step is a lazy DataFrame operator built from Spark's own expressions.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

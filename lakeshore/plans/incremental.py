@@ -10,9 +10,10 @@ copy over days 1..d is the best of each day's best copies.  The table therefore
 holds the best copies of each landing day (one row per order).  The silver table as of a day is the
 cleaning of the copies up to that day, so it never holds an order twice.
 
-A run works out the copies of all days that it has to merge in one pass, into a folder per
-day, and then commits the days one by one in date order.  A commit is an empty
-file whose name says which folder holds the day, and the number and a digest of the rows
+A run works out the copies of all days that it has to merge in one pass, into a folder of its
+own, and then commits the days one by one in date order.  The copies stay where choosing them left
+them; each says its day, so they aren't moved again to sort them into days.  A commit is an empty
+file whose name says which run holds the day, and the number and a digest of the rows
 that it was merged from.  A run merges the days whose rows differ from that: days that were
 never committed, new ones, and committed ones for which more rows have landed.
 """
@@ -25,11 +26,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.operators.clean import dedupe_by_key
 from lakeshore.plans.orders import clean_orders, order_preference, with_clean_email
 from lakeshore.schema import FEED_SCHEMA
 
+_COPIES_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("run", T.StringType())])
+
 
 class Commit(NamedTuple):
     """What the name of a commit file says."""
@@ -71,10 +75,14 @@ class IncrementalSilver:
     def copies(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
         """Best copies of those ``days`` that are committed."""
         commits = self._commits(spark)
-        folders = [f"{self.root}/copies/{commits[day].run}/day={day}" for day in days if day in commits]
-        if not folders:
+        held = [(commits[day].run, day) for day in days if day in commits]
+        if not held:
             return spark.createDataFrame([], FEED_SCHEMA)
-        return spark.read.schema(FEED_SCHEMA).parquet(*folders)
+        folders = sorted({f"{self.root}/copies/{run}" for run, _ in held})
+        # A day that was merged again is still in the folder of its earlier run.
+        current = F.broadcast(spark.createDataFrame(held, "run string, day date"))
+        stored = spark.read.schema(_COPIES_SCHEMA).parquet(*folders)
+        return stored.join(current, ["run", "day"], "left_semi").select(*FEED_SCHEMA.fieldNames())
 
     def merge_days(self, feed: DataFrame) -> list[dt.date]:
         """Merge, in date order, every landing day whose rows aren't all in the table yet; return those days.
@@ -93,8 +101,7 @@ class IncrementalSilver:
         run, days = uuid.uuid4().hex, [day for day, _, _ in pending]
         rows = with_clean_email(dated.where(F.col("day").isin(days)))
         best = dedupe_by_key(rows, ["order_id", "day"], prefer=order_preference(rows)).select(*FEED_SCHEMA.fieldNames(), "day")
-        # Few files a day, but a day with very many rows is still written by several tasks.
-        best.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/copies/{run}")
+        best.withColumn("run", F.lit(run)).write.parquet(f"{self.root}/copies/{run}")
         first = max((c.number for c in known.values()), default=-1) + 1
         for number, state in enumerate(pending, first):
             self._commit(spark, Commit(number, *state, run))

@@ -34,3 +34,10 @@ def test_a_result_stays_readable_after_the_next_run(spark, small_dir):
     first = clean_orders_silver(spark, small_dir)
     clean_orders_silver(spark, small_dir)
     assert first.count() > 0
+
+
+def test_copies_of_many_days_are_not_sorted_into_a_file_per_day(spark, small_dir, tmp_path):
+    days = [dt.date(2025, 3, 1) + dt.timedelta(days=k) for k in range(20)]
+    feed = order_feed(spark, small_dir).where(F.to_date("landed_at").isin(days))
+    assert IncrementalSilver(str(tmp_path / "silver")).merge_days(feed) == days
+    assert len(list((tmp_path / "silver" / "copies").rglob("*.parquet"))) < len(days)
