@@ -16,13 +16,16 @@ replaces its own partition.
   a side table.
 * Hourly sales: for the orders a batch touched, the batch writes minus their
   silver row before it and plus their silver row after it, per hour window;
-  readers sum the changes, so a replaced copy never counts twice.
+  readers sum the changes, so a replaced copy never counts twice.  The state says which
+  orders came in an earlier batch too, so only those are looked up.
 * Rule counts: counts add up, so a batch writes its own per-day counts and
   readers sum them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,18 +77,26 @@ def best_copies(rows: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataF
 
 
 def best_so_far(stream: DataFrame) -> DataFrame:
-    """The best copy of every order of a stream, kept as state by order id."""
-    best = stream.groupBy("order_id").agg(F.min(preference_key()).alias("best"))
-    return best.select(*(F.col("order_id") if c == "order_id" else F.col("best")[c].alias(c) for c in FEED_COLUMNS))
+    """The best copy of every order of a stream, kept as state by order id.
+
+    ``returning`` says whether an earlier batch brought the order too: all rows of a batch
+    have its start as the current time.
+    """
+    timed = stream.withColumn("__now", F.current_timestamp())
+    best = timed.groupBy("order_id").agg(
+        F.min(preference_key()).alias("best"), F.min("__now").alias("first"), F.max("__now").alias("last")
+    )
+    columns = (F.col("order_id") if c == "order_id" else F.col("best")[c].alias(c) for c in FEED_COLUMNS)
+    return best.select(*columns, (F.col("first") < F.col("last")).alias("returning"))
 
 
-def with_repairs(deduped: DataFrame) -> DataFrame:
-    """Order columns after all row-level repairs (no price imputation), and whether silver keeps the row as ``kept``."""
+def with_repairs(deduped: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Order columns after all row-level repairs (no price imputation), whether silver keeps the row as ``kept``, and ``keep``."""
     rows = deduped.withColumn("customer_name", strip_spaces(F.col("customer_name")))
     usable = F.coalesce(F.col("quantity") >= 1, F.lit(False)) & F.col("order_date").isNotNull()
     rows = swap_inverted(rows.withColumn("kept", usable), "order_date", "shipping_date")
     rows = rows.withColumn("customer_email", clean_email(F.col("customer_email")))
-    return rows.select(*ORDER_COLUMNS, (F.col("kept") & F.col("customer_email").isNotNull()).alias("kept"))
+    return rows.select(*ORDER_COLUMNS, (F.col("kept") & F.col("customer_email").isNotNull()).alias("kept"), *keep)
 
 
 def repair(deduped: DataFrame) -> DataFrame:
@@ -93,7 +104,11 @@ def repair(deduped: DataFrame) -> DataFrame:
     return with_repairs(deduped).where("kept").drop("kept")
 
 
-_SILVER_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("kept", T.BooleanType())])
+_SILVER_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("kept", T.BooleanType()), T.StructField("returning", T.BooleanType())])
+#: What hourly sales need of a silver row.
+_SALE_COLUMNS = ["order_id", "order_date", "quantity", "unit_price", "kept"]
+#: Up to so many returning orders of a batch are sent to every task that looks for their earlier rows.
+_BROADCAST_ORDERS = 1_000_000
 
 
 class SilverStream:
@@ -139,7 +154,7 @@ class SilverStream:
     def process(self, best: DataFrame, batch_id: int) -> None:
         """Store the orders that a batch touched, as silver rows."""
         spark = best.sparkSession
-        write_batch(with_repairs(best), self.orders, batch_id)
+        write_batch(with_repairs(best, keep=["returning"]), self.orders, batch_id)
         if self.with_hourly:
             self._update_hours(spark, batch_id)
 
@@ -151,9 +166,12 @@ class SilverStream:
         per-window sums over all batches always equal the sums over silver.
         """
         stored = read_batches(spark, self.orders, _SILVER_SCHEMA)
-        after = stored.where(F.col(BATCH) == batch_id).drop(BATCH)
-        touched = after.select(F.col("order_id").alias("__touched"))
-        earlier = stored.where(F.col(BATCH) < batch_id)
+        own = stored.where(F.col(BATCH) == batch_id)
+        after = own.select(*_SALE_COLUMNS)
+        touched = own.where("returning").select(F.col("order_id").alias("__touched"))
+        if touched.count() <= _BROADCAST_ORDERS:
+            touched = F.broadcast(touched)
+        earlier = stored.where(F.col(BATCH) < batch_id).select(*_SALE_COLUMNS, BATCH)
         # NULL ids are one order too, so the lookup is NULL-safe.
         before = latest_per_key(earlier.join(touched, F.col("order_id").eqNullSafe(F.col("__touched")), "left_semi"), "order_id")
         signed = before.withColumn("__sign", F.lit(-1)).unionByName(after.withColumn("__sign", F.lit(1))).where("kept")

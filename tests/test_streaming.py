@@ -126,3 +126,16 @@ def test_compaction_keeps_the_folded_table(spark, tmp_path):
     assert read_batches(spark, str(tmp_path / "log"), FEED_SCHEMA).count() == sum(
         best_copies(feed(spark, b)).count() for b in rows
     )
+
+
+def test_only_orders_of_earlier_batches_are_looked_up(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for i, batch in enumerate(_rows()):
+        _write_file(spark, batch, landing, f"part={i}", 1_600_000_000 + i * 100)
+    stream = SilverStream(str(tmp_path / "tables"))
+    stream.run(read_landing(spark, landing, files_per_batch=1))
+    stored = spark.read.parquet(stream.orders).select("batch_id", "order_id", "returning").collect()
+    assert {tuple(r) for r in stored} == {
+        (0, 1, False), (0, None, False), (0, 2, False), (1, 1, True), (1, None, True), (1, 3, False), (2, 2, True)
+    }
