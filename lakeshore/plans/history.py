@@ -71,20 +71,17 @@ class MergedCustomers:
         new = changes.join(applied.select("change_seq"), "change_seq", "left_anti")
         touched = new.select("customer_id").distinct()
         current = self.current(spark)
-        if current is not None:
+        if current is None:
+            # The first version holds every customer, so there is nothing to keep apart.
+            merged = self.rebuild(snapshot, changes.where("customer_id IS NOT NULL"))
+        else:
             added = snapshot.where("customer_id IS NOT NULL").select("customer_id")
             touched = touched.unionByName(added.join(current, "customer_id", "left_anti")).distinct()
             if touched.isEmpty():
                 return current
-        history_changes = applied.unionByName(new).join(touched, "customer_id", "left_semi")
-        start = snapshot.join(touched, "customer_id", "left_semi")
-        recomputed = self.rebuild(start, history_changes)
-        if current is None:
-            untouched_start = snapshot.join(touched, "customer_id", "left_anti")
-            base = self.rebuild(untouched_start, changes.limit(0))
-            merged = base.unionByName(recomputed)
-        else:
-            merged = merge_by_key(current, recomputed, touched, "customer_id")
+            history_changes = applied.unionByName(new).join(touched, "customer_id", "left_semi")
+            start = snapshot.join(touched, "customer_id", "left_semi")
+            merged = merge_by_key(current, self.rebuild(start, history_changes), touched, "customer_id")
         versions = _versions(spark, self.tables)
         target = f"{self.tables}/v={(versions[-1] + 1) if versions else 1}"
         merged.write.mode("overwrite").parquet(target)

@@ -127,3 +127,21 @@ def test_history_takes_in_new_customers_and_skips_idle_runs(spark, tmp_path):
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
     history.merge(grown, valid)
     assert len(list((tmp_path / "history" / "history").glob("v=*"))) == 2
+
+
+def test_first_version_is_built_in_one_pass(spark, tmp_path):
+    from lakeshore.operators.merge import valid_changes
+    from lakeshore.plans.history import CustomerHistory
+    from lakeshore.streaming.customers import CHANGE_SCHEMA
+
+    passes = []
+
+    class Counted(CustomerHistory):
+        def rebuild(self, snapshot, changes):
+            passes.append(1)
+            return super().rebuild(snapshot, changes)
+
+    master, changes = _random_feed(5)
+    valid, _ = valid_changes(spark.createDataFrame(changes, CHANGE_SCHEMA))
+    assert Counted(str(tmp_path / "history")).merge(spark.createDataFrame(master, MASTER), valid).count() > 0
+    assert len(passes) == 1
