@@ -39,7 +39,7 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_WRITE_FORMAT,
     "lineSep": "\n",
     # Bounded part files: readers parse quoted newlines (multiLine), which reads each file in one task.
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "250000",
 }
 
 READ_OPTIONS = {

@@ -193,3 +193,10 @@ def test_results_outlast_later_runs(spark, small_dir):
     n = first.count()
     ingest.clean_all_sources(spark, small_dir)
     assert first.count() == n > 0
+
+
+def test_csv_part_files_stay_small_enough_for_one_read_task(spark, tmp_path):
+    from lakeshore.sources.csv import write_csv
+
+    write_csv(spark.range(0, 600_000, 1, 1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
