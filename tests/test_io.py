@@ -200,3 +200,10 @@ def test_csv_part_files_stay_small_enough_for_one_read_task(spark, tmp_path):
 
     write_csv(spark.range(0, 600_000, 1, 1), str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("part-*"))) == 3
+
+
+def test_published_part_files_stay_small_enough_for_one_read_task(spark, tmp_path):
+    from lakeshore.sources.csv import publish_csv
+
+    publish_csv(spark.range(0, 600_000, 1, 1), str(tmp_path), "silver/orders")
+    assert len(list((tmp_path / "silver" / "orders").glob("part-*"))) == 3
