@@ -130,3 +130,12 @@ def test_uniform_ids_beyond_32_bits(spark):
     ids = synth.sample_uniform(spark.range(20_000), "c", range(1, 3 << 32), F.col("id"), 42)
     low, high, distinct, odd = ids.selectExpr("min(c)", "max(c)", "count(distinct c)", "count_if(c % 2 = 1)").first()
     assert 1 <= low and 1 << 33 < high < 3 << 32 and distinct > 19_990 and _within(odd, 20_000, 0.5)
+
+
+def test_generated_orders_are_written_in_small_part_files(spark, small_dir, tmp_path):
+    from lakeshore.plans.generate import generate_orders
+    from lakeshore.sources.csv import write_csv
+
+    catalog = spark.read.parquet(f"{small_dir}/catalog.parquet")
+    write_csv(generate_orders(spark, catalog, 260_000, 1_000, 7).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*"))) == 2
