@@ -15,7 +15,7 @@ from lakeshore.operators.model import STAR_KEYS, build_star, table_profile
 from lakeshore.operators.quality import Rule, validate
 from lakeshore.plans.orders import AUDIT_COLUMNS, audit_metrics, finish_silver, order_rules, staged_orders
 from lakeshore.sources.csv import write_csv
-from lakeshore.sources.parquet import read_parquet_tables, write_parquet_tables
+from lakeshore.sources.parquet import read_parquet_tables, write_parquet, write_parquet_tables
 
 
 def write_silver(feed: DataFrame, silver_path: str, audit_path: str | None = None, csv_path: str | None = None) -> dict[str, int]:
@@ -31,7 +31,7 @@ def write_silver(feed: DataFrame, silver_path: str, audit_path: str | None = Non
     staged = staged_orders(feed)
     observation = Observation("silver_cleaning")
     observed = staged.observe(observation, *audit_metrics(staged))
-    finish_silver(observed).write.mode("overwrite").parquet(silver_path)
+    write_parquet(finish_silver(observed), silver_path)
     counts = {k: int(v or 0) for k, v in observation.get.items()}
     if csv_path:
         write_csv(spark.read.parquet(silver_path), csv_path)
@@ -81,7 +81,8 @@ def run_lakehouse(feed: DataFrame, root: str) -> DataFrame:
         clean_rules = store_validation(silver, order_rules(), f"{root}/quality/clean")
         clean_count = clean_rules.count()
         paths = write_gold(silver, f"{root}/gold")
-        profile = gold_profile(spark, paths).collect()
+        # Only the row counts, so that no keys are shuffled to count the distinct ones.
+        profile = gold_profile(spark, paths).select("table_name", "row_count").collect()
     except Exception:
         spark.stop()
         raise

@@ -7,6 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` as Parquet, replacing earlier output.
+
+    Files are compressed with Zstandard: hashed keys are hexadecimal text, which it packs to
+    about half the size that Spark's default, Snappy, leaves.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def write_parquet_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Write each table to ``root/<name>``, unpartitioned, replacing that folder only.
 
@@ -16,7 +25,7 @@ def write_parquet_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str
     paths = {}
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        write_parquet(df, path)
         paths[name] = path
     return paths
 

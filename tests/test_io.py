@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.functions.keys import surrogate_key
 from lakeshore.jobs import ingest
 from lakeshore.schema import FEED_SCHEMA, ORDER_COLUMNS
 from lakeshore.sources.csv import publish_csv, read_csv, read_csv_inferred, write_csv
@@ -207,3 +208,9 @@ def test_published_part_files_stay_small_enough_for_one_read_task(spark, tmp_pat
 
     publish_csv(spark.range(0, 600_000, 1, 1), str(tmp_path), "silver/orders")
     assert len(list((tmp_path / "silver" / "orders").glob("part-*"))) == 3
+
+
+def test_hashed_keys_take_little_more_than_half_their_length_on_disk(spark, tmp_path):
+    keys = spark.range(0, 50_000, 1, 1).select(surrogate_key(F.col("id")).alias("customer_sk"))
+    write_parquet_tables({"keys": keys}, str(tmp_path))
+    assert sum(p.stat().st_size for p in (tmp_path / "keys").glob("part-*")) < 50_000 * 40
